@@ -16,6 +16,7 @@ import logging
 from dataclasses import dataclass, field
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +61,7 @@ class RunInput:
 
 
 def prepare_run(wh: Warehouse, run_id: str, started_at=None, override: Sequence[str] | None = None,
-                backfill: bool = False, facts: DataFrame | None = None) -> RunInput:
+                backfill: bool = False, facts: DataFrame | None = None, persist: bool = False) -> RunInput:
     """Decode and slice one run's landed responses (lazy; nothing is
     written)."""
     responses = wh.responses().filter(F.col("run_id") == F.lit(run_id))
@@ -68,6 +69,11 @@ def prepare_run(wh: Warehouse, run_id: str, started_at=None, override: Sequence[
         started_at = responses.agg(F.min("fetched_at")).first()[0]
     series = select_series(wh.catalog(), override)
     chosen = payloads.choose_responses(responses).join(series.select("series_id"), "series_id", "left_semi")
+    if persist:
+        # One run's responses: a load reads them for counts, rejects, raw rows
+        # and metadata, so they are decoded once and kept (recomputed from the
+        # landed table if an executor is lost).
+        chosen = chosen.persist(StorageLevel.MEMORY_AND_DISK)
     facts = wh.facts() if facts is None else facts
     sliced = ingest.incremental_slice(payloads.chosen_observations(chosen), ingest.series_watermarks(facts),
                                       backfill)
@@ -100,7 +106,7 @@ def load_run(wh: Warehouse, run_id: str, started_at=None, loaded_at=None, overri
     """
     spark = wh.spark
     facts_before = wh.facts()
-    run = prepare_run(wh, run_id, started_at, override, backfill, facts_before)
+    run = prepare_run(wh, run_id, started_at, override, backfill, facts_before, persist=True)
     started_at = run.started_at
     loaded_at = started_at if loaded_at is None else loaded_at
     attempt, seq = wh.new_attempt(run_id)
@@ -138,6 +144,8 @@ def load_run(wh: Warehouse, run_id: str, started_at=None, loaded_at=None, overri
         result.finished_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         wh.record(seq, attempt, _ledger_values(result), raw_attempt=raw_attempt)
         raise
+    finally:
+        run.chosen.unpersist()
     for check in result.checks:
         if not check["passed"]:
             log.warning("quality check %s failed for run %s: observed %s", check["check"], run_id,
