@@ -13,26 +13,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional ASCII sign, digits with an optional fraction or a
-# bare fraction, then an optional exponent.  Nothing else, not even blanks.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Not-a-number and the infinities, in any case, with an optional sign.
-NAN_TEXT = r"^(?i)[+-]?nan$"
-POSITIVE_INFINITY_TEXT = r"^(?i)\+?(inf|infinity)$"
-NEGATIVE_INFINITY_TEXT = r"^(?i)-(inf|infinity)$"
+# bare fraction, then an optional exponent; or, in any case, not-a-number or an
+# infinity with an optional sign.  Nothing else, not even blanks.
+NUMBER_TEXT = r"^[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))$"
 
 MISSING_MARKER = "."
 
 
+def parses(text: Column) -> Column:
+    """True when the text is a number by the rule above (NULL for NULL).
+    ``\\d`` matches ASCII digits only."""
+    return text.rlike(NUMBER_TEXT)
+
+
+def to_double(text: Column) -> Column:
+    """The double a text accepted by :func:`parses` denotes: Java's correctly
+    rounded parse, so ``"3.7"`` and ``"3.70"`` give the same value.  Spark's
+    cast reads every accepted form except a minus sign before NaN."""
+    return F.when(F.lower(text) == F.lit("-nan"), F.lit(float("nan"))).otherwise(text.try_cast("double"))
+
+
 def parse_value(text: Column) -> Column:
-    """The double that an observation's value text denotes, or NULL.
-
-    The nearest double is Java's correctly rounded parse, so ``"3.7"`` and
-    ``"3.70"`` give the same value.
-    """
-    return (F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
-            .when(text.rlike(NAN_TEXT), F.lit(float("nan")))
-            .when(text.rlike(POSITIVE_INFINITY_TEXT), F.lit(float("inf")))
-            .when(text.rlike(NEGATIVE_INFINITY_TEXT), F.lit(float("-inf"))))
+    """The double that an observation's value text denotes, or NULL when the
+    text is not a number.  To drop the rows that do not parse, filter on
+    :func:`parses` and then apply :func:`to_double`, so each text is matched
+    only once."""
+    return F.when(parses(text), to_double(text))
 
 
 def normalized(value: Column) -> Column:

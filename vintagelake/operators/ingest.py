@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vintagelake.functions.values import normalized, parse_value
+from vintagelake.functions.values import normalized, parses, to_double
 from vintagelake.sources import payloads
 
 
@@ -35,8 +35,8 @@ def clean_observations(rows: DataFrame) -> DataFrame:
     """Turn value text into doubles and drop every row that does not parse
     (the ``"."`` marker, blanks, thousands separators, ``"n/a"``...).  NaN and
     the infinities stay; repeats are kept."""
-    return (rows.select("series_id", "observation_date", parse_value(F.col("value")).alias("value"))
-            .filter(F.col("value").isNotNull()))
+    return (rows.filter(parses(F.col("value")))
+            .select("series_id", "observation_date", to_double(F.col("value")).alias("value")))
 
 
 def clean_batch(clean: DataFrame) -> DataFrame:
@@ -55,9 +55,8 @@ def batch_key_conflicts(responses: DataFrame) -> DataFrame:
     parsed value, with the number of values and their range (NaN largest)."""
     chosen = payloads.choose_responses(responses.filter(F.col("kind") == F.lit(payloads.OBSERVATIONS)))
     rows = payloads.chosen_observations(chosen)
-    parsed = (rows.select("run_id", "series_id", "observation_date",
-                          normalized(parse_value(F.col("value"))).alias("value"))
-              .filter(F.col("value").isNotNull()))
+    parsed = (rows.filter(parses(F.col("value")))
+              .select("run_id", "series_id", "observation_date", normalized(to_double(F.col("value"))).alias("value")))
     return (parsed.groupBy("run_id", "series_id", "observation_date")
             .agg(F.count_distinct("value").alias("n_values"),
                  F.min("value").alias("min_value"), F.max("value").alias("max_value"))
