@@ -1,0 +1,193 @@
+"""Apply several landed runs in one pass, with the result of applying them one
+after another in start order.
+
+Applying runs one at a time rewrites the whole fact table once per run.  The
+sequential result has a closed form, so a backlog costs one rewrite instead.
+
+* Watermarks.  A merge never deletes, so after run ``j`` a series' watermark
+  is the larger of the one before and the newest date of run ``j``'s batch.
+  A key's rows share its date, so whether a key is in a batch (it parses and
+  its values agree) does not depend on the slice.  The watermark run ``k``
+  sees is therefore the larger of the stored one and the newest batch date of
+  every earlier run: a running maximum over runs, per series.
+* Facts.  A key ends with the value of the last run that sent it and that
+  run's start as ``loaded_at``.  It is revised when it already was, when its
+  first new value differs from the stored one, or when two consecutive runs
+  gave it different values.
+* Dimension.  Each series takes the metadata of the last run that sent it
+  valid metadata; its category, from the catalog, is the same in every run.
+* Ledger.  Every run gets its own terminal event; all are written in one file
+  with the snapshots they commit, so a stop leaves either none or all of them.
+  The regime after each run is computed from the five factor series only.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import logging
+from collections.abc import Sequence
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from vintagelake.functions.rows import latest_per_group
+from vintagelake.functions.values import normalized, parses, same_value, to_double
+from vintagelake.operators import composite, ingest, merge, quality
+from vintagelake.plans.load import LoadResult, _previous_regime, _together
+from vintagelake.plans.warehouse import Warehouse
+from vintagelake.sources import payloads
+from vintagelake.sources.catalog import select_series
+
+log = logging.getLogger(__name__)
+
+KEY = ["series_id", "observation_date"]
+
+
+def _run_order(wh: Warehouse, runs: Sequence[tuple[str, dt.datetime]]) -> DataFrame:
+    return wh.spark.createDataFrame([(r, s, i) for i, (r, s) in enumerate(runs)],
+                                    "run_id string, started_at timestamp_ntz, run_order int")
+
+
+def _batch_keys(rows: DataFrame) -> DataFrame:
+    """Per run, the keys a batch merges: values that parse and agree."""
+    values = (rows.filter(parses(F.col("value")))
+              .select("run_order", *KEY, normalized(to_double(F.col("value"))).alias("value")))
+    return (values.groupBy("run_order", *KEY).agg(F.min("value").alias("_low"), F.max("value").alias("value"))
+            .filter(F.col("_low").eqNullSafe(F.col("value"))).drop("_low"))
+
+
+def _fold(batches: DataFrame) -> DataFrame:
+    """Per key: the first and last value the runs gave it, whether two
+    consecutive runs disagreed, and the start of the last run."""
+    w = Window.partitionBy(*KEY).orderBy("run_order")
+    prev = F.lag("value").over(w)
+    stepped = batches.withColumn("_changed", prev.isNotNull() & ~same_value(prev, F.col("value")))
+    return stepped.groupBy(*KEY).agg(
+        F.min_by("value", "run_order").alias("first_value"), F.max_by("value", "run_order").alias("b_value"),
+        F.max("_changed").alias("changed"), F.max_by("started_at", "run_order").alias("b_loaded"))
+
+
+def _merge_folded(facts: DataFrame, folded: DataFrame) -> DataFrame:
+    f = facts.select(*KEY, F.col("value").alias("f_value"), F.col("is_revised").alias("f_revised"),
+                     F.col("loaded_at").alias("f_loaded"), F.lit(1).alias("_f"))
+    b = folded.withColumn("_b", F.lit(1))
+    j = f.join(b, KEY, "full_outer")
+    in_b, in_f = F.col("_b").isNotNull(), F.col("_f").isNotNull()
+    revised = (F.when(~in_b, F.col("f_revised"))
+               .when(~in_f, F.col("changed"))
+               .when(F.col("changed") | ~same_value(F.col("f_value"), F.col("first_value")), F.lit(True))
+               .otherwise(F.col("f_revised")))
+    return j.select(*KEY, F.when(in_b, F.col("b_value")).otherwise(F.col("f_value")).alias("value"),
+                    revised.alias("is_revised"),
+                    F.when(in_b, F.col("b_loaded")).otherwise(F.col("f_loaded")).alias("loaded_at"))
+
+
+def apply_runs(wh: Warehouse, runs: Sequence[tuple[str, dt.datetime]], override: Sequence[str] | None = None,
+               backfill: bool = False) -> list[LoadResult]:
+    """Apply ``runs`` (run id and start, in the order to apply them) with
+    ``loaded_at`` equal to each run's start, and commit them together."""
+    spark = wh.spark
+    order = _run_order(wh, runs)
+    facts0, dim0 = wh.facts(), wh.dim()
+    series = select_series(wh.catalog(), override)
+    responses = wh.responses().join(order.select("run_id"), "run_id", "left_semi")
+    chosen = (payloads.choose_responses(responses).join(series.select("series_id"), "series_id", "left_semi")
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    attempt, seq = wh.new_attempt()
+    results = {r: LoadResult(r, "failed", s) for r, s in runs}
+    raw_attempt = None
+    try:
+        obs = payloads.chosen_observations(chosen).join(F.broadcast(order), "run_id")
+        present = obs.select("run_order", "series_id").distinct()
+        newest = _batch_keys(obs).groupBy("run_order", "series_id").agg(F.max("observation_date").alias("_newest"))
+        earlier = Window.partitionBy("series_id").orderBy("run_order").rowsBetween(Window.unboundedPreceding, -1)
+        marks = (present.join(newest, ["run_order", "series_id"], "left")
+                 .withColumn("_earlier", F.max("_newest").over(earlier))
+                 .join(ingest.series_watermarks(facts0), "series_id", "left")
+                 .select("run_order", "series_id", F.greatest("watermark", "_earlier").alias("watermark")))
+        sliced = obs.join(marks, ["run_order", "series_id"], "inner")
+        if not backfill:
+            sliced = sliced.filter(F.col("watermark").isNull() | (F.col("observation_date") >= F.col("watermark")))
+        raw_rows = sliced.select(*KEY, "value", F.col("started_at").alias("vintage_date"), "run_id")
+
+        accepted = (F.col("kind") == F.lit(payloads.OBSERVATIONS)) & F.col("reason").isNull()
+        written, series_counts, _ = _together(
+            lambda: wh.write_raw(attempt, raw_rows),
+            lambda: dict(chosen.filter(accepted).groupBy("run_id").count().collect()),
+            lambda: wh.write_rejects(attempt, chosen.filter(F.col("reason").isNotNull())))
+        raw_attempt = attempt
+        rows_loaded = dict(written.groupBy("run_id").count().collect())
+
+        batches = (_batch_keys(written.join(F.broadcast(order.drop("started_at")), "run_id"))
+                   .join(F.broadcast(order.drop("run_id")), "run_order"))
+        batches = batches.persist(StorageLevel.MEMORY_AND_DISK)
+        new_facts = _merge_folded(facts0, _fold(batches))
+        metadata = (payloads.chosen_metadata(chosen).join(F.broadcast(order), "run_id"))
+        last_meta = latest_per_group(metadata, ["series_id"], ["run_order", "last_updated", "title"],
+                                     ["run_id", "title", "units", "frequency", "seasonal_adjustment", "category",
+                                      "notes", "last_updated"])
+        new_dim = merge.upsert_series(dim0, ingest.enrich_category(last_meta, series))
+        facts_path, dim_path = _together(lambda: wh.write_facts(attempt, new_facts),
+                                         lambda: wh.write_dim(attempt, new_dim))
+
+        factor_ids = [r.series for r in composite.FACTOR_RULES]
+        versions = (facts0.filter(F.col("series_id").isin(*factor_ids))
+                    .select(*KEY, "value", F.lit(-1).alias("run_order"))
+                    .unionByName(batches.filter(F.col("series_id").isin(*factor_ids))
+                                 .select(*KEY, "value", "run_order"))
+                    .persist(StorageLevel.MEMORY_AND_DISK))
+
+        def regime_after(k: int):
+            state = latest_per_group(versions.filter(F.col("run_order") <= k), KEY, ["run_order"], ["value"])
+            row = composite.macro_composite(state).select("macro_regime").first()
+            return None if row is None else row[0]
+
+        facts_after = spark.read.schema(facts0.schema).parquet(facts_path)
+        last_day = runs[-1][1].date() if runs[-1][1] is not None else dt.date.today()
+        checks, previous, *regimes = _together(
+            lambda: quality.run_checks(facts_after, quality.default_checks(last_day)).collect(),
+            lambda: _previous_regime(wh, None),
+            *[(lambda k=k: regime_after(k)) for k in range(len(runs))])
+        versions.unpersist()
+        batches.unpersist()
+
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = []
+        for k, (run_id, started) in enumerate(runs):
+            res = results[run_id]
+            res.status, res.macro_regime = "success", regimes[k]
+            res.series_count, res.rows_loaded = int(series_counts.get(run_id, 0)), int(rows_loaded.get(run_id, 0))
+            res.finished_at = now + dt.timedelta(microseconds=k)
+            rows.append(_row(res))
+        results[runs[-1][0]].checks = checks
+        wh.record_many(seq, attempt, rows, facts_path, dim_path, raw_attempt)
+    except Exception as exc:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = []
+        for res in results.values():
+            res.status, res.error, res.finished_at = "failed", f"{type(exc).__name__}: {exc}", now
+            rows.append(_row(res))
+        wh.record_many(seq, attempt, rows, raw_attempt=raw_attempt)
+        raise
+    finally:
+        chosen.unpersist()
+
+    for check in checks:
+        if not check["passed"]:
+            log.warning("quality check %s failed after catching up: observed %s", check["check"], check["observed"])
+    for run_id, _ in runs:
+        res = results[run_id]
+        if previous is not None and res.macro_regime is not None and previous != res.macro_regime:
+            res.regime_change = (previous, res.macro_regime)
+            wh.record_alert(run_id, res.finished_at, previous, res.macro_regime)
+            log.warning("macro regime changed from %s to %s in run %s", previous, res.macro_regime, run_id)
+        if res.macro_regime is not None:
+            previous = res.macro_regime
+    return [results[r] for r, _ in runs]
+
+
+def _row(res: LoadResult) -> dict:
+    return {"run_id": res.run_id, "started_at": res.started_at, "finished_at": res.finished_at,
+            "series_count": res.series_count, "rows_loaded": res.rows_loaded, "status": res.status,
+            "error_msg": res.error, "macro_regime": res.macro_regime}

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from collections.abc import Sequence
 
@@ -86,9 +87,12 @@ def dry_run(wh: Warehouse, run_id: str, override: Sequence[str] | None = None, b
     return ingest.clean_batch(ingest.clean_observations(run.sliced))
 
 
-def _previous_regime(wh: Warehouse, run_id: str) -> str | None:
-    row = (wh.runs().filter((F.col("status") == F.lit("success")) & F.col("macro_regime").isNotNull()
-                            & F.col("finished_at").isNotNull() & (F.col("run_id") != F.lit(run_id)))
+def _previous_regime(wh: Warehouse, run_id: str | None) -> str | None:
+    runs = wh.runs()
+    if run_id is not None:
+        runs = runs.filter(F.col("run_id") != F.lit(run_id))
+    row = (runs.filter((F.col("status") == F.lit("success")) & F.col("macro_regime").isNotNull()
+                       & F.col("finished_at").isNotNull())
            .orderBy(F.col("finished_at").desc(), F.col("run_id").desc()).select("macro_regime").first())
     return None if row is None else row[0]
 
@@ -113,28 +117,35 @@ def load_run(wh: Warehouse, run_id: str, started_at=None, loaded_at=None, overri
     result = LoadResult(run_id, "failed", started_at)
     raw_attempt = None
     try:
-        counts = run.chosen.agg(
-            F.count_if((F.col("kind") == F.lit(payloads.OBSERVATIONS)) & F.col("reason").isNull()).alias("ok"),
-        ).first()
-        result.series_count = int(counts["ok"])
-        wh.write_rejects(attempt, run.chosen.filter(F.col("reason").isNotNull()))
-        written = wh.write_raw(attempt, ingest.stamp_raw(run.sliced, run_id, started_at))
+        # Independent steps run as concurrent Spark jobs; each is small next to
+        # the cluster, and they read the run's persisted responses.
+        def series_count():
+            ok = (F.col("kind") == F.lit(payloads.OBSERVATIONS)) & F.col("reason").isNull()
+            return int(run.chosen.agg(F.count_if(ok)).first()[0])
+
+        def append_raw():
+            written = wh.write_raw(attempt, ingest.stamp_raw(run.sliced, run_id, started_at))
+            return written, written.count()
+
+        result.series_count, (written, result.rows_loaded), _ = _together(
+            series_count, append_raw, lambda: wh.write_rejects(attempt, run.chosen.filter(F.col("reason").isNotNull())))
         raw_attempt = attempt
-        result.rows_loaded = written.count()
 
         batch = ingest.clean_batch(ingest.clean_observations(written))
         new_facts = merge.upsert_facts(facts_before, batch, loaded_at,
                                        broadcast_batch=result.rows_loaded <= broadcast_rows)
-        facts_path = wh.write_facts(attempt, new_facts)
         metadata = ingest.enrich_category(payloads.chosen_metadata(run.chosen), run.series)
-        dim_path = wh.write_dim(attempt, merge.upsert_series(wh.dim(), metadata))
+        new_dim = merge.upsert_series(wh.dim(), metadata)
+        facts_path, dim_path = _together(lambda: wh.write_facts(attempt, new_facts),
+                                         lambda: wh.write_dim(attempt, new_dim))
 
         facts_after = spark.read.schema(facts_before.schema).parquet(facts_path)
-        regime = composite.macro_composite(facts_after).select("macro_regime").first()
-        result.macro_regime = None if regime is None else regime[0]
         as_of = started_at.date() if started_at is not None else dt.date.today()
-        result.checks = quality.run_checks(facts_after, quality.default_checks(as_of)).collect()
-        previous = _previous_regime(wh, run_id)
+        regime, result.checks, previous = _together(
+            lambda: composite.macro_composite(facts_after).select("macro_regime").first(),
+            lambda: quality.run_checks(facts_after, quality.default_checks(as_of)).collect(),
+            lambda: _previous_regime(wh, run_id))
+        result.macro_regime = None if regime is None else regime[0]
         result.finished_at = finished_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         result.status = "success"
         wh.record(seq, attempt, _ledger_values(result), facts_path, dim_path, raw_attempt)
@@ -157,6 +168,14 @@ def load_run(wh: Warehouse, run_id: str, started_at=None, loaded_at=None, overri
     return result
 
 
+def _together(*steps):
+    """Run independent steps as concurrent Spark jobs and return their
+    results in order; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def _ledger_values(result: LoadResult) -> dict:
     return {"run_id": result.run_id, "started_at": result.started_at, "finished_at": result.finished_at,
             "series_count": result.series_count, "rows_loaded": result.rows_loaded, "status": result.status,
@@ -204,15 +223,20 @@ def rerun_crashed_run(wh: Warehouse, run_id: str, **kwargs) -> LoadResult:
     return load_run(wh, run_id, started_at=row["started_at"], **kwargs)
 
 
-def catch_up_pending_runs(wh: Warehouse, **kwargs) -> list[LoadResult]:
+def catch_up_pending_runs(wh: Warehouse, together: bool = True, **kwargs) -> list[LoadResult]:
     """Apply every landed run not yet loaded successfully, in start order
     (ties by run id), each against the state the previous one left, with
     ``loaded_at`` equal to the run's start.  Runs already loaded are skipped,
-    so starting again after a stop resumes without applying a run twice."""
+    so starting again after a stop resumes without applying a run twice.
+
+    With ``together`` (the default) a backlog of several runs is applied in
+    one pass that rewrites the facts once (see :mod:`vintagelake.plans.catchup`);
+    otherwise the runs are loaded one after another.
+    """
     pending = (defaults.pending_runs(wh.responses(), wh.runs())
                .orderBy("started_at", "run_id").select("run_id", "started_at").collect())
-    results = []
-    for row in pending:
-        results.append(load_run(wh, row["run_id"], started_at=row["started_at"], loaded_at=row["started_at"],
-                                **kwargs))
-    return results
+    runs = [(row["run_id"], row["started_at"]) for row in pending]
+    if together and len(runs) > 1:
+        from vintagelake.plans.catchup import apply_runs
+        return apply_runs(wh, runs, **kwargs)
+    return [load_run(wh, run_id, started_at=started, loaded_at=started, **kwargs) for run_id, started in runs]

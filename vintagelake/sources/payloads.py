@@ -90,7 +90,13 @@ def choose_responses(responses: DataFrame) -> DataFrame:
     The window groups hold the few retries of one request, never a whole
     series history.
     """
-    classified = classify_responses(responses)
+    # Decoding is the expensive step, so the landed text is first spread over
+    # all shuffle partitions by request; the window below reuses that
+    # partitioning, so this is the only exchange.  An explicit partition count
+    # is kept as is by adaptive execution.
+    partitions = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = responses.repartition(partitions, "run_id", "series_id", "kind")
+    classified = classify_responses(spread)
     w = Window.partitionBy("run_id", "series_id", "kind").orderBy(
         F.col("reason").isNull().desc(), F.col("fetched_at").desc(), F.col("body").asc_nulls_last())
     return (classified.withColumn("_rank", F.row_number().over(w))
