@@ -190,8 +190,14 @@ def ledger_entry(wh: Warehouse, run_id: str, started_at=None, finished_at=None,
     spark = wh.spark
     facts = wh.facts()
     run = prepare_run(wh, run_id, started_at, override, backfill, facts)
-    batch = ingest.clean_batch(ingest.clean_observations(run.sliced))
-    merged = merge.upsert_facts(facts, batch, run.started_at)
+    # The regime reads only the factor series, so only they are merged.
+    factor_ids = [r.series for r in composite.FACTOR_RULES]
+
+    def factor_rows(df):
+        return df.filter(F.col("series_id").isin(*factor_ids))
+
+    batch = ingest.clean_batch(ingest.clean_observations(factor_rows(run.sliced)))
+    merged = merge.upsert_facts(factor_rows(facts), batch, run.started_at)
     none_long = F.lit(None).cast("bigint")
     none_text = F.lit(None).cast("string")
     regime = composite.macro_composite(merged).select(
