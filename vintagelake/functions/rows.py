@@ -1,5 +1,5 @@
-"""Row selection helpers: the latest row per group and positions in a
-global order.
+"""Row selection helpers: the latest row per group, positions in a global
+order and the previous row in that order.
 
 The latest row per group is an aggregate (``max`` of a struct whose first
 field is the ordering), not a window, so Spark combines partial maxima on the
@@ -26,31 +26,40 @@ def latest_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str | C
             .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in columns]))
 
 
-def previous_in_order(df: DataFrame, order: Sequence[str], values: Sequence[str],
-                      bucket: Column, prefix: str = "previous_") -> DataFrame:
-    """Add, for every row, the ``values`` of the row just before it in the
-    total order ``order`` (NULL for the first row).
+def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Number the rows 1 to n in the total order ``order`` (which must break
+    every tie), without moving all rows into one task.
 
-    The order is cut into coarse ``bucket`` ranges that must increase with
-    the order (for example the day of a timestamp).  Rows are compared within
-    their bucket by a window partitioned on the bucket, so no task receives
-    the whole table; the first row of a bucket takes the last row of the
-    nearest earlier non-empty bucket, found on a summary holding one row per
-    bucket.
+    Rows are range-partitioned on the order, so each partition holds one
+    contiguous, evenly sized slice of it.  The assignment is checkpointed to
+    the shared checkpoint folder, so the numbering within each partition and
+    the partition sizes are read from the same rows even if tasks rerun.
+    Each row's position is its rank inside its partition plus the sizes of
+    the partitions before it, taken from a summary with one row per
+    partition.
     """
-    w = Window.partitionBy("_bucket").orderBy(*order)
-    lagged = df.withColumn("_bucket", bucket)
-    for v in values:
-        lagged = lagged.withColumn(f"{prefix}{v}", F.lag(v).over(w))
-    lagged = lagged.withColumn("_first_in_bucket", F.row_number().over(w) == 1)
-    last_rows = latest_per_group(lagged, ["_bucket"], order, values)
-    carry = Window.orderBy("_bucket")
-    summary = last_rows.select(
-        F.col("_bucket"),
-        *[F.lag(v).over(carry).alias(f"_carry_{v}") for v in values])
-    joined = lagged.join(summary, "_bucket", "left")
-    for v in values:
-        joined = joined.withColumn(
-            f"{prefix}{v}",
-            F.when(F.col("_first_in_bucket"), F.col(f"_carry_{v}")).otherwise(F.col(f"{prefix}{v}")))
-    return joined.drop("_bucket", "_first_in_bucket", *[f"_carry_{v}" for v in values])
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        from vintagelake.session import shared_folder
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(partitions, *order).withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+               .select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")))
+    numbered = ranged.withColumn("_rank", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    return (numbered.join(F.broadcast(offsets), "_part")
+            .withColumn(name, (F.col("_offset") + F.col("_rank")).cast("bigint"))
+            .drop("_part", "_offset", "_rank"))
+
+
+def with_previous(df: DataFrame, order: Sequence[Column], values: Sequence[str],
+                  prefix: str = "previous_") -> DataFrame:
+    """Add the ``values`` of the row just before each row in the total order
+    ``order`` (NULL for the first row): positions from
+    :func:`global_positions`, then an equi-join of each position with the one
+    before it."""
+    numbered = global_positions(df, order, "_pos")
+    prior = numbered.select((F.col("_pos") + 1).alias("_pos"), *[F.col(v).alias(f"{prefix}{v}") for v in values])
+    return numbered.join(prior, "_pos", "left").drop("_pos")

@@ -6,9 +6,10 @@ top-k followed by a merge of at most ``n`` rows per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vintagelake.functions.rows import global_positions
 from vintagelake.sources.catalog import select_series
 
 
@@ -35,22 +36,11 @@ def revision_counts(facts: DataFrame) -> DataFrame:
 
 def latest_by_category(latest: DataFrame) -> DataFrame:
     """Latest values positioned by category, then title (code-point order,
-    NULL last), then series id.
-
-    Positions are computed per category and shifted by the sizes of the
-    categories before it, taken from a summary with one row per category, so
-    no single task orders every series.
-    """
-    w = Window.partitionBy("category").orderBy(F.col("title").asc_nulls_last(), "series_id")
-    ranked = latest.withColumn("_rank", F.row_number().over(w))
-    sizes = latest.groupBy("category").agg(F.count(F.lit(1)).alias("_size"))
-    before = (Window.orderBy(F.col("category").asc_nulls_last())
-              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select(F.col("category").alias("_category"),
-                           F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    j = ranked.join(offsets, ranked["category"].eqNullSafe(offsets["_category"]), "inner")
-    return j.select((F.col("_offset") + F.col("_rank")).cast("bigint").alias("position"),
-                    "series_id", "title", "units", "frequency", "category", "observation_date", "value")
+    NULL last), then series id.  Positions come from a range-partitioned
+    numbering, so no task orders more than its slice of the series."""
+    order = [F.col("category").asc_nulls_last(), F.col("title").asc_nulls_last(), F.col("series_id").asc()]
+    return global_positions(latest, order).select(
+        "position", "series_id", "title", "units", "frequency", "category", "observation_date", "value")
 
 
 def spread_history(curve: DataFrame, n: int = 500) -> DataFrame:

@@ -3,9 +3,10 @@ dates, and the episodes and transitions derived from them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vintagelake.functions.rows import global_positions, with_previous
 from vintagelake.functions.values import flag, greater, is_number, less
 from vintagelake.operators.analytics import by_series, yield_curve
 
@@ -84,17 +85,15 @@ def recession_signals(facts: DataFrame, spread: str = "T10Y2Y", unemployment: st
 
 
 def risk_level_transitions(signals: DataFrame) -> DataFrame:
-    """Dates on which the risk level differs from the previous row's.
-
-    The input has one row per date of a single series, so it is bounded by
-    the calendar (about 260 rows a year), not by the size of the warehouse;
-    a single ordered window over it is cheap.
-    """
-    w = Window.orderBy("observation_date")
-    return (signals.select("observation_date", "risk_level", "signal_score",
-                           F.lag("risk_level").over(w).alias("from_level"))
-            .filter(F.col("from_level").isNotNull() & (F.col("from_level") != F.col("risk_level")))
-            .select("observation_date", "from_level", F.col("risk_level").alias("to_level"), "signal_score"))
+    """Dates on which the risk level differs from the previous row's (the
+    first row never counts).  Each row is joined to the one before it in date
+    order (see :func:`vintagelake.functions.rows.with_previous`)."""
+    paired = with_previous(signals.select("observation_date", "risk_level", "signal_score"),
+                           [F.col("observation_date").asc()], ["risk_level"])
+    return (paired.filter(F.col("previous_risk_level").isNotNull()
+                          & (F.col("previous_risk_level") != F.col("risk_level")))
+            .select("observation_date", F.col("previous_risk_level").alias("from_level"),
+                    F.col("risk_level").alias("to_level"), "signal_score"))
 
 
 def inversion_episodes(curve: DataFrame) -> DataFrame:
@@ -102,17 +101,15 @@ def inversion_episodes(curve: DataFrame) -> DataFrame:
     in date order, whatever the calendar gap), with their length and deepest
     spread.
 
-    Classic gaps and islands: a row's position among all rows minus its
-    position among inverted rows is constant within a spell.  The input is
-    one row per date (bounded by the calendar), so the ordered windows are
-    cheap.
+    Gaps and islands: a row's position among all rows minus its position
+    among inverted rows is constant within a spell.  Both positions come from
+    range-partitioned numberings, never from one task ordering every date.
     """
-    w = Window.orderBy("observation_date")
+    by_date = [F.col("observation_date").asc()]
     inverted = F.coalesce(F.col("inverted"), F.lit(False))
-    ranked = (curve.select("observation_date", "spread", inverted.alias("_inv"))
-              .withColumn("_pos", F.row_number().over(w)))
-    spells = (ranked.filter("_inv")
-              .withColumn("_island", F.col("_pos") - F.row_number().over(w)))
+    ranked = global_positions(curve.select("observation_date", "spread", inverted.alias("_inv")), by_date, "_pos")
+    spells = global_positions(ranked.filter("_inv"), by_date, "_inv_pos").withColumn(
+        "_island", F.col("_pos") - F.col("_inv_pos"))
     return (spells.groupBy("_island")
             .agg(F.min("observation_date").alias("start_date"), F.max("observation_date").alias("end_date"),
                  F.count(F.lit(1)).alias("days"), F.min("spread").alias("min_spread"))
