@@ -100,3 +100,38 @@ def test_approximate_series_count_is_within_five_percent(spark):
     assert set(got) == set(exact)
     for k, n in exact.items():
         assert abs(got[k] - n) <= 0.05 * n
+
+
+def test_vintage_revision_summary_matches_brute_force(spark):
+    raw = spark.createDataFrame(raw_rows(), schemas.RAW_OBSERVATIONS)
+    got = {r["run_id"]: (r["keys_sent"], r["first_sent"], r["revised"], r["unchanged"], r["mean_abs_revision"])
+           for r in audit.vintage_revision_summary(raw).collect()}
+    # Per key, the value of each vintage in order (as in the brute-force history above).
+    import re
+    pattern = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    per = defaultdict(dict)
+    for s, d, v, vd, run in raw_rows():
+        x = float(v) if pattern.match(v) else (math.nan if v.lower() == "nan" else None)
+        if x is None:
+            continue
+        old = per[(s, d)].get((vd, run))
+        per[(s, d)][(vd, run)] = x if old is None or math.isnan(x) or x > old else old
+    want = defaultdict(lambda: [0, 0, 0, 0, []])
+    same = lambda a, b: (math.isnan(a) and math.isnan(b)) or a == b
+    for vint in per.values():
+        prev = None
+        for (vd, run) in sorted(vint):
+            x = vint[(vd, run)]
+            w = want[run]
+            w[0] += 1
+            if prev is None:
+                w[1] += 1
+            elif same(prev, x):
+                w[3] += 1
+            else:
+                w[2] += 1
+                if not (math.isnan(prev) or math.isnan(x)):
+                    w[4].append(abs(x - prev))
+            prev = x
+    expected = {run: (a, b, c, d, (sum(e) / len(e)) if e else None) for run, (a, b, c, d, e) in want.items()}
+    assert got == expected

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintagelake.functions.rows import global_positions, with_previous
-from vintagelake.functions.values import flag, greater, is_number, less
-from vintagelake.operators.analytics import by_series, yield_curve
+from vintagelake.functions.values import flag, greater, less
+from vintagelake.operators.analytics import by_series
 
 RISK_LEVELS = ((2, "ELEVATED"), (1, "WATCH"), (0, "NORMAL"))
 
@@ -114,11 +114,3 @@ def inversion_episodes(curve: DataFrame) -> DataFrame:
             .agg(F.min("observation_date").alias("start_date"), F.max("observation_date").alias("end_date"),
                  F.count(F.lit(1)).alias("days"), F.min("spread").alias("min_spread"))
             .select("start_date", "end_date", "days", "min_spread"))
-
-
-def inversion_episodes_from_facts(facts: DataFrame) -> DataFrame:
-    return inversion_episodes(yield_curve(facts))
-
-
-__all__ = ["threshold_signal", "momentum_signal", "surge_signal", "recession_signals",
-           "risk_level_transitions", "inversion_episodes", "is_number"]

@@ -217,6 +217,10 @@ def revision_history(spark, folder):
     return audit.revision_history(_tables(spark, folder).raw)
 
 
+def vintage_revision_summary(spark, folder):
+    return audit.vintage_revision_summary(_tables(spark, folder).raw)
+
+
 def first_release_revisions(spark, folder):
     return audit.first_release_revisions(revision_history(spark, folder))
 
