@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from vintagelake.functions.rows import latest_per_group
 from vintagelake.functions.values import normalized, parses, same_value, to_double
 from vintagelake.operators import composite, ingest, merge, quality
-from vintagelake.plans.load import LoadResult, _previous_regime, _together
+from vintagelake.plans.load import BROADCAST_BATCH_ROWS, LoadResult, _previous_regime, _together
 from vintagelake.plans.warehouse import Warehouse
 from vintagelake.sources import payloads
 from vintagelake.sources.catalog import select_series
@@ -64,23 +64,8 @@ def _fold(batches: DataFrame) -> DataFrame:
     prev = F.lag("value").over(w)
     stepped = batches.withColumn("_changed", prev.isNotNull() & ~same_value(prev, F.col("value")))
     return stepped.groupBy(*KEY).agg(
-        F.min_by("value", "run_order").alias("first_value"), F.max_by("value", "run_order").alias("b_value"),
-        F.max("_changed").alias("changed"), F.max_by("started_at", "run_order").alias("b_loaded"))
-
-
-def _merge_folded(facts: DataFrame, folded: DataFrame) -> DataFrame:
-    f = facts.select(*KEY, F.col("value").alias("f_value"), F.col("is_revised").alias("f_revised"),
-                     F.col("loaded_at").alias("f_loaded"), F.lit(1).alias("_f"))
-    b = folded.withColumn("_b", F.lit(1))
-    j = f.join(b, KEY, "full_outer")
-    in_b, in_f = F.col("_b").isNotNull(), F.col("_f").isNotNull()
-    revised = (F.when(~in_b, F.col("f_revised"))
-               .when(~in_f, F.col("changed"))
-               .when(F.col("changed") | ~same_value(F.col("f_value"), F.col("first_value")), F.lit(True))
-               .otherwise(F.col("f_revised")))
-    return j.select(*KEY, F.when(in_b, F.col("b_value")).otherwise(F.col("f_value")).alias("value"),
-                    revised.alias("is_revised"),
-                    F.when(in_b, F.col("b_loaded")).otherwise(F.col("f_loaded")).alias("loaded_at"))
+        F.min_by("value", "run_order").alias("first_value"), F.max_by("value", "run_order").alias("value"),
+        F.max("_changed").alias("changed"), F.max_by("started_at", "run_order").alias("loaded_at"))
 
 
 def apply_runs(wh: Warehouse, runs: Sequence[tuple[str, dt.datetime]], override: Sequence[str] | None = None,
@@ -122,7 +107,8 @@ def apply_runs(wh: Warehouse, runs: Sequence[tuple[str, dt.datetime]], override:
         batches = (_batch_keys(written.join(F.broadcast(order.drop("started_at")), "run_id"))
                    .join(F.broadcast(order.drop("run_id")), "run_order"))
         batches = batches.persist(StorageLevel.MEMORY_AND_DISK)
-        new_facts = _merge_folded(facts0, _fold(batches))
+        new_facts = merge.merge_folded(facts0, _fold(batches),
+                                       broadcast_batch=sum(rows_loaded.values()) <= BROADCAST_BATCH_ROWS)
         metadata = (payloads.chosen_metadata(chosen).join(F.broadcast(order), "run_id"))
         last_meta = latest_per_group(metadata, ["series_id"], ["run_order", "last_updated", "title"],
                                      ["run_id", "title", "units", "frequency", "seasonal_adjustment", "category",
