@@ -97,9 +97,10 @@ def apply_runs(wh: Warehouse, runs: Sequence[tuple[str, dt.datetime]], override:
         raw_rows = sliced.select(*KEY, "value", F.col("started_at").alias("vintage_date"), "run_id")
 
         accepted = (F.col("kind") == F.lit(payloads.OBSERVATIONS)) & F.col("reason").isNull()
-        written, series_counts, _ = _together(
+        # Counting first fills the persisted responses; the two writes then read them.
+        series_counts = dict(chosen.filter(accepted).groupBy("run_id").count().collect())
+        written, _ = _together(
             lambda: wh.write_raw(attempt, raw_rows),
-            lambda: dict(chosen.filter(accepted).groupBy("run_id").count().collect()),
             lambda: wh.write_rejects(attempt, chosen.filter(F.col("reason").isNotNull())))
         raw_attempt = attempt
         rows_loaded = dict(written.groupBy("run_id").count().collect())

@@ -127,8 +127,10 @@ def load_run(wh: Warehouse, run_id: str, started_at=None, loaded_at=None, overri
             written = wh.write_raw(attempt, ingest.stamp_raw(run.sliced, run_id, started_at))
             return written, written.count()
 
-        result.series_count, (written, result.rows_loaded), _ = _together(
-            series_count, append_raw, lambda: wh.write_rejects(attempt, run.chosen.filter(F.col("reason").isNotNull())))
+        # Counting first fills the persisted responses; the two writes then read them.
+        result.series_count = series_count()
+        (written, result.rows_loaded), _ = _together(
+            append_raw, lambda: wh.write_rejects(attempt, run.chosen.filter(F.col("reason").isNotNull())))
         raw_attempt = attempt
 
         batch = ingest.clean_batch(ingest.clean_observations(written))
