@@ -71,3 +71,17 @@ def test_select_series_with_and_without_override(spark):
                                 schemas.SERIES_CATALOG)
     assert rows(select_series(cat)) == [("A", "Growth"), ("B", None), ("C", "Rates")]
     assert rows(select_series(cat, ["C", "Z", "Z", "c"])) == [("C", "Rates"), ("Z", None), ("c", None)]
+
+
+def test_conform_table_adds_missing_columns_and_fills_defaults(spark):
+    from vintagelake.operators.quality import conform_table
+    old_rows = spark.createDataFrame([("r1", dt.datetime(2024, 1, 1), None, "extra")],
+                                     "run_id string, started_at timestamp_ntz, status string, junk string")
+    now = dt.datetime(2024, 6, 1)
+    [row] = conform_table(old_rows, "pipeline_runs", now).collect()
+    assert row.asDict() == {"run_id": "r1", "started_at": dt.datetime(2024, 1, 1), "finished_at": None,
+                            "series_count": None, "rows_loaded": None, "status": "running", "error_msg": None,
+                            "macro_regime": None}
+    facts_rows = spark.createDataFrame([("A", D(2024, 1, 1), "1.5")], "series_id string, observation_date date, value string")
+    [f] = conform_table(facts_rows, "fact_observations", now).collect()
+    assert (f["value"], f["is_revised"], f["loaded_at"]) == (1.5, False, now)

@@ -100,3 +100,11 @@ CLEAN_OBSERVATIONS = T.StructType([
 ])
 
 SERIES_METADATA = T.StructType([T.StructField("run_id", T.StringType())] + list(DIM_SERIES.fields))
+
+# Declared column defaults: a value filled where a row leaves the column NULL.
+# "now" stands for the load time the caller passes.
+DEFAULTS = {
+    "raw_observations": {"vintage_date": "now"},
+    "fact_observations": {"is_revised": False, "loaded_at": "now"},
+    "pipeline_runs": {"started_at": "now", "status": "running"},
+}
