@@ -1,7 +1,6 @@
 """Analytics, signals, composite scoring and checks on small built series."""
 
 import datetime as dt
-import math
 
 from pyspark.sql import functions as F
 

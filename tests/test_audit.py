@@ -5,9 +5,8 @@ import datetime as dt
 import math
 from collections import defaultdict
 
-from helpers import D, facts
+from helpers import D
 from vintagelake import schemas
-from vintagelake.functions.values import normalized, parse_value
 from vintagelake.operators import audit, reports
 
 V1, V2, V3 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)
