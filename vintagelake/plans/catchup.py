@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from vintagelake.functions.rows import latest_per_group
 from vintagelake.functions.values import normalized, parses, same_value, to_double
 from vintagelake.operators import composite, ingest, merge, quality
-from vintagelake.plans.load import BROADCAST_BATCH_ROWS, LoadResult, _previous_regime, _together
+from vintagelake.plans.load import LoadResult, _previous_regime, _together, broadcast_batch_rows
 from vintagelake.plans.warehouse import Warehouse
 from vintagelake.sources import payloads
 from vintagelake.sources.catalog import select_series
@@ -109,7 +109,7 @@ def apply_runs(wh: Warehouse, runs: Sequence[tuple[str, dt.datetime]], override:
                    .join(F.broadcast(order.drop("run_id")), "run_order"))
         batches = batches.persist(StorageLevel.MEMORY_AND_DISK)
         new_facts = merge.merge_folded(facts0, _fold(batches),
-                                       broadcast_batch=sum(rows_loaded.values()) <= BROADCAST_BATCH_ROWS)
+                                       broadcast_batch=sum(rows_loaded.values()) <= broadcast_batch_rows(spark))
         metadata = (payloads.chosen_metadata(chosen).join(F.broadcast(order), "run_id"))
         last_meta = latest_per_group(metadata, ["series_id"], ["run_order", "last_updated", "title"],
                                      ["run_id", "title", "units", "frequency", "seasonal_adjustment", "category",

@@ -29,9 +29,20 @@ from vintagelake.sources.catalog import select_series
 
 log = logging.getLogger(__name__)
 
-# A batch up to this many rows is broadcast to the fact merge, which then
-# streams the facts without shuffling them; larger batches use a shuffle join.
-BROADCAST_BATCH_ROWS = 2_000_000
+# Size of one batch row in the fact merge (key, two values, flag, timestamp),
+# used to turn the session's broadcast threshold into a row count.
+BATCH_ROW_BYTES = 64
+
+
+def broadcast_batch_rows(spark) -> int:
+    """Batches up to this many rows are broadcast to the fact merge, which
+    then streams the facts without shuffling them; larger batches use a
+    shuffle join.  The bound follows ``spark.sql.autoBroadcastJoinThreshold``
+    (a negative threshold turns broadcasting off)."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    threshold = int(threshold[:-1]) * {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30}[threshold[-1].lower()] \
+        if threshold[-1].isalpha() else int(threshold)
+    return max(threshold, -1) // BATCH_ROW_BYTES
 
 
 @dataclass
@@ -98,7 +109,7 @@ def _previous_regime(wh: Warehouse, run_id: str | None) -> str | None:
 
 
 def load_run(wh: Warehouse, run_id: str, started_at=None, loaded_at=None, override: Sequence[str] | None = None,
-             backfill: bool = False, finished_at=None, broadcast_rows: int = BROADCAST_BATCH_ROWS) -> LoadResult:
+             backfill: bool = False, finished_at=None, broadcast_rows: int | None = None) -> LoadResult:
     """Load one landed run into the warehouse and commit it.
 
     ``started_at`` defaults to the run's first landing and is the vintage of
@@ -109,6 +120,8 @@ def load_run(wh: Warehouse, run_id: str, started_at=None, loaded_at=None, overri
     they were, and the exception is raised again.
     """
     spark = wh.spark
+    if broadcast_rows is None:
+        broadcast_rows = broadcast_batch_rows(spark)
     facts_before = wh.facts()
     run = prepare_run(wh, run_id, started_at, override, backfill, facts_before, persist=True)
     started_at = run.started_at
