@@ -85,3 +85,16 @@ def test_conform_table_adds_missing_columns_and_fills_defaults(spark):
     facts_rows = spark.createDataFrame([("A", D(2024, 1, 1), "1.5")], "series_id string, observation_date date, value string")
     [f] = conform_table(facts_rows, "fact_observations", now).collect()
     assert (f["value"], f["is_revised"], f["loaded_at"]) == (1.5, False, now)
+
+
+def test_raw_append_keeps_missing_marker_and_reports_count(spark, scratch):
+    from vintagelake.plans.warehouse import Warehouse
+
+    sliced = parsed(spark, [("FEDFUNDS", D(2024, 3, 1), "5.33"), ("FEDFUNDS", D(2024, 4, 1), ".")])
+    vintage = dt.datetime(2024, 5, 1, 6, 0)
+    wh = Warehouse(spark, f"{scratch}/wh", scratch)  # the seed folder is never read here
+    attempt, _ = wh.new_attempt("test-001")
+    written = wh.write_raw(attempt, ingest.stamp_raw(sliced, "test-001", vintage))
+    assert written.count() == 2
+    assert rows(written) == [("FEDFUNDS", D(2024, 3, 1), "5.33", vintage, "test-001"),
+                             ("FEDFUNDS", D(2024, 4, 1), ".", vintage, "test-001")]
