@@ -183,10 +183,15 @@ def load_run(wh: Warehouse, run_id: str, started_at=None, loaded_at=None, overri
     return result
 
 
+# At most this many independent steps are submitted as Spark jobs at once.
+CONCURRENT_STEPS = 8
+
+
 def _together(*steps):
-    """Run independent steps as concurrent Spark jobs and return their
-    results in order; the first failure is raised."""
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    """Run independent steps as concurrent Spark jobs (at most
+    ``CONCURRENT_STEPS`` at a time) and return their results in order; the
+    first failure is raised."""
+    with ThreadPoolExecutor(max_workers=max(1, min(len(steps), CONCURRENT_STEPS))) as pool:
         futures = [pool.submit(step) for step in steps]
         return [f.result() for f in futures]
 
