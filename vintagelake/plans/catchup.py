@@ -99,6 +99,7 @@ def apply_runs(wh: Warehouse, runs: Sequence[tuple[str, dt.datetime]], override:
         accepted = (F.col("kind") == F.lit(payloads.OBSERVATIONS)) & F.col("reason").isNull()
         # Counting first fills the persisted responses; the two writes then read them.
         series_counts = dict(chosen.filter(accepted).groupBy("run_id").count().collect())
+        responses_seen = dict(responses.groupBy("run_id").count().collect())
         written, _ = _together(
             lambda: wh.write_raw(attempt, raw_rows),
             lambda: wh.write_rejects(attempt, chosen.filter(F.col("reason").isNotNull())))
@@ -145,6 +146,7 @@ def apply_runs(wh: Warehouse, runs: Sequence[tuple[str, dt.datetime]], override:
             res = results[run_id]
             res.status, res.macro_regime = "success", regimes[k]
             res.series_count, res.rows_loaded = int(series_counts.get(run_id, 0)), int(rows_loaded.get(run_id, 0))
+            res.responses_seen = int(responses_seen.get(run_id, 0))
             res.finished_at = now + dt.timedelta(microseconds=k)
             rows.append(_row(res))
         results[runs[-1][0]].checks = checks
@@ -177,4 +179,4 @@ def apply_runs(wh: Warehouse, runs: Sequence[tuple[str, dt.datetime]], override:
 def _row(res: LoadResult) -> dict:
     return {"run_id": res.run_id, "started_at": res.started_at, "finished_at": res.finished_at,
             "series_count": res.series_count, "rows_loaded": res.rows_loaded, "status": res.status,
-            "error_msg": res.error, "macro_regime": res.macro_regime}
+            "error_msg": res.error, "macro_regime": res.macro_regime, "responses_seen": res.responses_seen}

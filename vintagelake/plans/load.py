@@ -59,6 +59,7 @@ class LoadResult:
     checks: list = field(default_factory=list)
     regime_change: tuple[str, str] | None = None
     error: str | None = None
+    responses_seen: int | None = None
 
 
 @dataclass
@@ -142,6 +143,7 @@ def load_run(wh: Warehouse, run_id: str, started_at=None, loaded_at=None, overri
 
         # Counting first fills the persisted responses; the two writes then read them.
         result.series_count = series_count()
+        result.responses_seen = wh.responses().filter(F.col("run_id") == F.lit(run_id)).count()
         (written, result.rows_loaded), _ = _together(
             append_raw, lambda: wh.write_rejects(attempt, run.chosen.filter(F.col("reason").isNotNull())))
         raw_attempt = attempt
@@ -199,7 +201,8 @@ def _together(*steps):
 def _ledger_values(result: LoadResult) -> dict:
     return {"run_id": result.run_id, "started_at": result.started_at, "finished_at": result.finished_at,
             "series_count": result.series_count, "rows_loaded": result.rows_loaded, "status": result.status,
-            "error_msg": result.error, "macro_regime": result.macro_regime}
+            "error_msg": result.error, "macro_regime": result.macro_regime,
+            "responses_seen": result.responses_seen}
 
 
 def ledger_entry(wh: Warehouse, run_id: str, started_at=None, finished_at=None,
