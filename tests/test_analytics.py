@@ -135,3 +135,74 @@ def test_checks_on_ages_and_empty_table(spark):
            for r in quality.run_checks(facts(spark, []), quality.default_checks(as_of)).collect()}
     assert got == {"null_series_id": (0, True), "future_dates": (0, True), "freshness": (None, False),
                    "series_coverage": (0, False)}
+
+
+def _brute_force_gaps(fact_rows, frequencies, as_of):
+    """Whole expected calendar of each series minus the dates present."""
+    dates = {}
+    for s, d, *_ in fact_rows:
+        if s is not None and d is not None and d <= as_of:
+            dates.setdefault(s, set()).add(d)
+    out = []
+    for s, present in dates.items():
+        text = (frequencies.get(s) or "").strip().lower()
+        first, last = min(present), max(present)
+        expected = []
+        if text.startswith(("daily", "weekly")):
+            d = first
+            while d <= last:
+                weekly_ok = (d - first).days % 7 == 0
+                daily_ok = "7-day" in text or d.weekday() < 5
+                if (weekly_ok if text.startswith("weekly") else daily_ok):
+                    expected.append(d)
+                d += dt.timedelta(days=1)
+        for name, step in (("monthly", 1), ("quarterly", 3), ("annual", 12)):
+            if text.startswith(name):
+                k = 0
+                while True:
+                    m = first.month - 1 + k * step
+                    d = D(first.year + m // 12, m % 12 + 1, first.day)
+                    if d > last:
+                        break
+                    expected.append(d)
+                    k += 1
+        out += [(s, frequencies[s], d) for d in expected if d not in present]
+    return sorted(out, key=repr)
+
+
+def test_series_gaps_match_the_whole_expected_calendar(spark):
+    as_of = D(2024, 6, 30)
+    fact_rows = [
+        # daily: a weekend is no gap; Wednesday 2024-01-10 and Monday 2024-01-15 are
+        ("DD", D(2024, 1, 5), 1.0), ("DD", D(2024, 1, 8), 1.0), ("DD", D(2024, 1, 9), 1.0),
+        ("DD", D(2024, 1, 11), None), ("DD", D(2024, 1, 12), float("nan")), ("DD", D(2024, 1, 16), 1.0),
+        ("DD", D(2024, 1, 16), 2.0),                                    # repeated key
+        ("SEVEN", D(2024, 1, 5), 1.0), ("SEVEN", D(2024, 1, 8), 1.0),   # every day expected
+        # weekly on Saturdays from the first date; an off-day row does not move the grid
+        ("WW", D(2024, 1, 6), 1.0), ("WW", D(2024, 1, 20), 1.0), ("WW", D(2024, 1, 24), 1.0),
+        ("WW", D(2024, 2, 10), 1.0),
+        ("MM", D(2023, 11, 1), 1.0), ("MM", D(2024, 2, 1), 1.0), ("MM", D(2024, 3, 1), 1.0),
+        ("MM", D(2031, 1, 1), 1.0),                                     # future-dated: not a range to fill
+        ("QQ", D(2023, 1, 1), 1.0), ("QQ", D(2024, 1, 1), 1.0),
+        ("AA", D(2020, 1, 1), 1.0), ("AA", D(2023, 1, 1), 1.0),
+        ("CAT", D(2024, 1, 1), 1.0), ("CAT", D(2024, 4, 1), 1.0),       # frequency only from the catalog
+        ("UNK", D(2024, 1, 1), 1.0), ("UNK", D(2024, 5, 1), 1.0),       # no frequency: not checked
+        ("ONE", D(2024, 1, 1), 1.0),
+        (None, D(2024, 1, 1), 1.0), ("MM", None, 1.0),
+    ]
+    dim = spark.createDataFrame(
+        [("DD", "Daily"), ("SEVEN", " Daily, 7-Day"), ("WW", "Weekly, Ending Saturday"), ("MM", "Monthly"),
+         ("MM", None), ("QQ", "Quarterly"), ("AA", "Annual"), ("ONE", "Monthly"), ("UNK", None)],
+        "series_id string, frequency string").withColumn("last_updated", F.lit(TS))
+    catalog = spark.createDataFrame([("CAT", "Monthly"), ("CAT", "Monthly"), ("MM", "Quarterly"), (None, "Daily")],
+                                    "id string, frequency string")
+    frequency = quality.series_frequency(dim, catalog)
+    got = rows(quality.series_gaps(facts(spark, fact_rows), frequency, as_of),
+               "series_id", "frequency", "missing_date")
+    freq = {r["series_id"]: r["frequency"] for r in frequency.collect()}
+    assert freq["MM"] == "Monthly" and freq["CAT"] == "Monthly" and "UNK" not in freq
+    expected = _brute_force_gaps(fact_rows, freq, as_of)
+    assert got == expected
+    assert ("DD", "Daily", D(2024, 1, 10)) in got and ("DD", "Daily", D(2024, 1, 6)) not in got
+    assert ("WW", "Weekly, Ending Saturday", D(2024, 1, 27)) in got
+    assert ("MM", "Monthly", D(2024, 4, 1)) not in got

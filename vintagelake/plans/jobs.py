@@ -183,6 +183,12 @@ def freshness_by_series(spark, folder):
     return quality.freshness_by_series(t.facts, t.dim, defaults.reference_day(t.facts))
 
 
+def series_gaps(spark, folder):
+    t = _tables(spark, folder)
+    frequency = quality.series_frequency(t.dim, t.catalog)
+    return quality.series_gaps(t.facts, frequency, defaults.reference_day(t.facts))
+
+
 def table_violations(spark, folder):
     t = _tables(spark, folder)
     return quality.table_violations({"fact_observations": t.facts, "dim_series": t.dim,
