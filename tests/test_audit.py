@@ -134,3 +134,53 @@ def test_vintage_revision_summary_matches_brute_force(spark):
             prev = x
     expected = {run: (a, b, c, d, (sum(e) / len(e)) if e else None) for run, (a, b, c, d, e) in want.items()}
     assert got == expected
+
+
+def _brute_force_stale(raw, runs, n):
+    import re
+    pattern = re.compile(r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$")
+    ok = {r for r, status in runs if status == "success"}
+    per = defaultdict(dict)
+    for s, d, v, vd, run in raw:
+        if s is None or d is None or run not in ok:
+            continue
+        newest = per[s].get((vd, run))
+        if v is not None and pattern.match(v):
+            newest = d if newest is None else max(newest, d)
+        per[s][(vd, run)] = newest
+    out = []
+    for s, by_run in per.items():
+        watermark, advances, last_vintage = None, [], None
+        for pos, key in enumerate(sorted(by_run), start=1):
+            if by_run[key] is not None and (watermark is None or by_run[key] > watermark):
+                watermark, last_vintage = by_run[key], key[0]
+                advances.append(pos)
+        stretches = [b - a - 1 for a, b in zip(advances, advances[1:])]
+        since = len(by_run) - (advances[-1] if advances else 0)
+        longest = max(stretches, default=0)
+        if since >= n and since > longest:
+            out.append((s, watermark, last_vintage, since, longest, len(by_run)))
+    return sorted(out, key=repr)
+
+
+def test_stale_watermarks_match_brute_force(spark):
+    vintages = [dt.datetime(2024, 1, 1) + dt.timedelta(days=3 * i) for i in range(12)]
+    runs = [(f"r{i:02d}", "success") for i in range(12)] + [("bad", "failed"), ("crash", "running")]
+    raw = []
+    for i, v in enumerate(vintages):
+        run = f"r{i:02d}"
+        raw.append(("STOP", D(2023, 12, 1) + dt.timedelta(days=min(i, 3)), "1", v, run))    # stops after run 3
+        raw.append(("MONTH", D(2023, 12, 1) + dt.timedelta(days=31 * (i // 4)), "2", v, run))  # advances every 4 runs
+        raw.append(("FUTURE", D(2031, 1, 1) if i == 2 else D(2024, 1, 1) + dt.timedelta(days=i), "3", v, run))
+        raw.append(("DOTS", D(2024, 1, 1), ".", v, run))                                   # never a parsed value
+        raw.append(("DOTS", D(2024, 1, 1), ".", v, run))                                   # retried append
+    raw += [("STOP", D(2025, 1, 1), "1", vintages[5], "bad"), ("STOP", D(2025, 1, 1), "1", vintages[6], "crash"),
+            ("MONTH", None, "2", vintages[0], "r00"), (None, D(2024, 1, 1), "1", vintages[0], "r00"),
+            ("NEW", D(2024, 1, 1), "1", vintages[11], "r11")]
+    raw_df = spark.createDataFrame(raw, schemas.RAW_OBSERVATIONS)
+    runs_df = spark.createDataFrame(runs, "run_id string, status string")
+    for n in (1, 3, 20):
+        got = sorted([tuple(r) for r in audit.stale_watermark_series(raw_df, runs_df, n).collect()], key=repr)
+        assert got == _brute_force_stale(raw, runs, n)
+    names = {r["series_id"] for r in audit.stale_watermark_series(raw_df, runs_df).collect()}
+    assert names == {"STOP", "FUTURE", "DOTS"}

@@ -223,6 +223,11 @@ def revision_history(spark, folder):
     return audit.revision_history(_tables(spark, folder).raw)
 
 
+def stale_watermark_series(spark, folder):
+    t = _tables(spark, folder)
+    return audit.stale_watermark_series(t.raw, t.runs)
+
+
 def vintage_revision_summary(spark, folder):
     return audit.vintage_revision_summary(_tables(spark, folder).raw)
 
