@@ -41,3 +41,19 @@ def test_windows_over_facts_are_partitioned_by_series(spark, data_dir):
         plan = plan_of(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
         windows = re.findall(r"Window \[[^\n]*?\], \[([^\]]*)\], \[", plan)
         assert windows and all("series_id" in w for w in windows), name
+
+
+def test_gap_search_reads_two_fact_columns_and_windows_by_series(spark, data_dir):
+    plan = plan_of(jobs.series_gaps(spark, f"{data_dir}/sf0.001"))
+    assert "ReadSchema: struct<series_id:string,observation_date:date>" in plan
+    assert re.search(r"PushedFilters: \[[^\]]*LessThanOrEqual\(observation_date", plan)
+    windows = re.findall(r"Window \[[^\n]*?\], \[([^\]]*)\], \[", plan)
+    assert windows and all("series_id" in w for w in windows)
+
+
+def test_staleness_combines_raw_rows_before_the_shuffle(spark, data_dir):
+    plan = plan_of(jobs.stale_watermark_series(spark, f"{data_dir}/sf0.001"))
+    first_exchange = plan.rindex("Exchange hashpartitioning")
+    assert "partial_max" in plan[first_exchange:]
+    windows = re.findall(r"Window \[[^\n]*?\], \[([^\]]*)\], \[", plan)
+    assert windows and all(w.startswith("series_id") for w in windows)
