@@ -12,10 +12,11 @@ agree between two sets about as often as the sets overlap.
 3. The remaining pairs are confirmed on the full sets, and confirmed links
    joined into components.
 
-Within a bucket, nodes are first compared with one pivot only.  After that,
-pairs are formed only between nodes that are still in different components, so
-a group of thousands of near copies costs a comparison or two per copy and
-never all its pairs.
+Within a bucket, nodes are first compared with one pivot only, which joins most
+of a group of near copies at a comparison or two per copy.  After that, only
+buckets that still hold several components matter.  Small ones list their
+pairs; crowded ones are compared within tasks, which return the links that
+join components and never all pairs.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from vintagelake.llm.text_arrays import mix, slices, span_hashes, text_bytes, wi
 BANDS, ROWS = 32, 6
 SCALE, TOP = 1.02, 1200  # registers count powers of SCALE, up to TOP
 PIVOT_ROUNDS = 2
+PAIRED = 6  # nodes of a bucket up to which its pairs are listed
+TILE = 512  # nodes of a crowded bucket that are compared with as many others at a time
 #: A pair is discarded when the asked similarity is e^DOUBT times less likely than the best fit.
 DOUBT = 12.0
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
@@ -155,6 +158,54 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, similarity_p
     return map_batches(close.join(full("a"), "a").join(full("b"), "b"), linked, "a binary, b binary")
 
 
+def _bridges(shingles: list[np.ndarray], component: np.ndarray, own: np.ndarray, other: np.ndarray, similarity_percent: int) -> list[tuple[int, int]]:
+    """Pairs of similar sets, one from ``own`` and one from ``other``, that
+    connect all components which any such pair connects."""
+    size = np.array([len(x) for x in shingles])
+    _, element = np.unique(np.concatenate(shingles), return_inverse=True)
+    order = np.argsort(element, kind="stable")  # for each element the sets that hold it
+    holder, begin = np.repeat(np.arange(len(size)), size)[order], np.concatenate([[0], np.cumsum(np.bincount(element))])
+    at, group, found = np.concatenate([[0], np.cumsum(size)]), component.copy(), []
+    among = np.isin(np.arange(len(size)), other)
+    for k in own.tolist():
+        mine = element[at[k]:at[k + 1]]
+        many = begin[mine + 1] - begin[mine]
+        places = np.arange(many.sum()) + np.repeat(begin[mine] - (np.cumsum(many) - many), many)
+        common = np.bincount(holder[places], minlength=len(size))
+        near = np.flatnonzero(among & (100 * common >= similarity_percent * (size + size[k] - common)) & (group != group[k]))
+        for j in near.tolist():
+            if group[j] != group[k]:
+                found.append((k, j))
+                group[group == group[j]] = group[k]
+    return found
+
+
+def _crowded_links(members: DataFrame, sets: DataFrame, similarity_percent: int) -> DataFrame:
+    """Links (a, b) that join components within crowded buckets.
+
+    ``members`` holds bucket, size, node and component.  Buckets are cut into
+    tiles, and each two tiles are compared in one task on the full sets; it
+    returns one link for two components that meet, not all similar pairs."""
+
+    def linked(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        tile, node = table.column("tile").to_numpy(), table.column("node")
+        component = table.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
+        own, other = (np.flatnonzero(tile == table.column(c)[0].as_py()) for c in ("first", "second"))
+        if len(own) and len(other):
+            largest = np.bincount(component).argmax()  # its sets need no comparison with each other
+            own, other = (own, other) if (component[own] == largest).sum() < (component[other] == largest).sum() else (other, own)
+            if own[0] == other[0]:
+                own = own[component[own] != largest]
+        pairs = _bridges([np.frombuffer(x.as_buffer(), "<u8") for x in table.column("shingles")], component, own, other, similarity_percent)
+        return pa.table({c: node.take(pa.array([p[k] for p in pairs], pa.int64())) for k, c in enumerate("ab")})
+
+    tiled = (members.withColumn("_tiles", F.ceil(F.col("size") / TILE)).withColumn("tile", F.pmod(F.xxhash64("node"), "_tiles"))
+             .withColumn("_with", F.explode(F.expr("sequence(0L, _tiles - 1)")))
+             .select("bucket", "node", "component", "tile", F.least("tile", "_with").alias("first"), F.greatest("tile", "_with").alias("second")))
+    return tiled.join(sets, "node").groupBy("bucket", "first", "second").applyInArrow(linked, "a binary, b binary")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, similarity_percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets overlap by ``similarity_percent`` of
     their union or more, directly or through other documents.
@@ -189,15 +240,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity_percent: int = 8
             lead = placed.groupBy("bucket").agg(F.min(order).alias("_pivot")).select("bucket", F.col("_pivot.node").alias("b"), F.col("_pivot.component").alias("_far"))
             met = placed.join(lead, "bucket").where("component != _far").groupBy("node", "b").agg(F.count(F.lit(1)).alias("_n"))
             pairs = met.groupBy("node").agg(F.max(F.struct("_n", "b")).alias("_best")).select(F.col("node").alias("a"), "_best.b")
-        else:  # whatever is still apart in some bucket, component by component
-            parts = placed.select("bucket", "component").distinct()
-            mixed = parts.groupBy("bucket").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("bucket")
-            parts = stored(parts.join(mixed, "bucket"), "mixed-buckets")
-            apart = (parts.join(parts.select("bucket", F.col("component").alias("other")), "bucket").where("component < other"))
-            pairs = (apart.join(placed, ["bucket", "component"]).select("bucket", "other", F.col("node").alias("a"))
-                     .join(placed.select("bucket", F.col("component").alias("other"), F.col("node").alias("b")), ["bucket", "other"])
-                     .select("a", "b").distinct())
-        found = stored(_confirmed(pairs, nodes, sets, similarity_percent), "links")
+            found = _confirmed(pairs, nodes, sets, similarity_percent)
+        else:  # whatever is still apart in some bucket
+            mixed = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("_low"), F.max("component").alias("_high"))
+            apart = stored(placed.join(mixed.where("_low < _high").select("bucket", "size"), "bucket"), "mixed-buckets")
+            few = apart.where(F.col("size") <= PAIRED)
+            pairs = (few.select("bucket", "component", F.col("node").alias("a"))
+                     .join(few.select("bucket", F.col("component").alias("other"), F.col("node").alias("b")), "bucket")
+                     .where("component < other").select("a", "b").distinct())
+            found = _confirmed(pairs, nodes, sets, similarity_percent).unionByName(
+                _crowded_links(apart.where(F.col("size") > PAIRED), sets, similarity_percent))
+        found = stored(found, "links")
         links = found if links is None else links.unionByName(found)
         reached = stored(connected_components(links), "groups")
         label = (members.select("node").distinct().join(reached, "node", "left")
