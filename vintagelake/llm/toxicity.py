@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from vintagelake.llm.tables import labelled_sample, map_batches, schema_text, tr
 from vintagelake.llm.text_arrays import LETTERS, slices, span_hashes, text_bytes, word_spans
 
 MOST_WORDS = 4000  # words that the model weighs, the most telling ones
+LEAST_TEXTS = 4  # texts that a weighed word occurs in
 STEPS, RATE, DECAY = 400, 0.1, 1e-5
 
 
@@ -37,7 +39,7 @@ def distinct_words(column: pa.Array, known: np.ndarray | None = None) -> tuple[n
     for i, j in slices(offsets):
         part = data[offsets[i]:offsets[j]]
         starts, ends, bounds = word_spans(part, offsets[i:j + 1] - offsets[i], LETTERS)
-        found, row = span_hashes(part, starts, ends, fold_case=True), np.repeat(np.arange(i, j), np.diff(bounds))
+        found, row = span_hashes(part, starts, ends, fold_case=True), np.repeat(np.arange(i, j, dtype=np.int32), np.diff(bounds))
         if known is not None:
             near = hint[found & np.uint64(0xFFFF)]
             found, row = found[near], row[near]
@@ -79,18 +81,25 @@ def fit(toxic: pa.Array, unlabelled: pa.Array, prior: float) -> WordModel:
     if not n or not m:
         return WordModel(np.zeros(0, np.uint64), np.zeros(0), level)
     (row_p, word_p), (row_u, word_u) = distinct_words(toxic), distinct_words(unlabelled)
-    known, place = np.unique(np.concatenate([word_p, word_u]), return_inverse=True)
-    in_p, in_u = (np.bincount(place[part], minlength=len(known)) for part in (slice(len(word_p)), slice(len(word_p), None)))
+    # most words are too rare to tell anything; drop them before sorting, by counts of the hashes' last bits
+    last = [(w & np.uint64((1 << 22) - 1)).astype(np.int32) for w in (word_p, word_u)]
+    often = sum(np.bincount(part, minlength=1 << 22) for part in last) >= LEAST_TEXTS
+    (row_p, word_p), (row_u, word_u) = ((row[often[part]], word[often[part]]) for row, word, part in ((row_p, word_p, last[0]), (row_u, word_u, last[1])))
+    del last, often
+    known_all, place = np.unique(np.concatenate([word_p, word_u]), return_inverse=True)
+    in_p, in_u = (np.bincount(place[part], minlength=len(known_all)) for part in (slice(len(word_p)), slice(len(word_p), None)))
     # how unlikely a word's split between the two samples would be by chance (twice the log-likelihood ratio)
     expected = (in_p + in_u) * (n / (n + m))
     telling = 2 * (in_p * np.log(np.maximum(in_p, 1) / expected) + in_u * np.log(np.maximum(in_u, 1) / (in_p + in_u - expected)))
-    telling[in_p + in_u < 4] = 0
+    telling[in_p + in_u < LEAST_TEXTS] = 0
     chosen = np.sort(np.argsort(-telling, kind="stable")[:MOST_WORDS])
     chosen = chosen[telling[chosen] > 16]
-    column = np.full(len(known), -1)
+    column = np.full(len(known_all), -1, np.int32)
+    known = known_all[chosen]
     column[chosen] = np.arange(len(chosen))
-    row, at = np.concatenate([row_p, n + row_u]), column[place]
+    row, at = np.concatenate([row_p, row_u + np.int32(n)]), column[place]
     row, at = row[at >= 0], at[at >= 0]
+    del row_p, row_u, word_p, word_u, known_all, place
 
     weights, first, second = np.zeros(len(chosen) + 1), 0.0, 0.0
     weights[-1] = level
@@ -108,7 +117,7 @@ def fit(toxic: pa.Array, unlabelled: pa.Array, prior: float) -> WordModel:
         slope[:-1] += DECAY * weights[:-1]
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope ** 2
         weights -= RATE * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
-    return WordModel(known[chosen], weights[:-1], float(weights[-1]))
+    return WordModel(known, weights[:-1], float(weights[-1]))
 
 
 def train(docs: DataFrame, labels: DataFrame, toxic_rows: int = 3000, unlabelled_rows: int = 9000) -> WordModel:
@@ -116,11 +125,25 @@ def train(docs: DataFrame, labels: DataFrame, toxic_rows: int = 3000, unlabelled
     fold and ``unlabelled_rows`` documents of any kind from the same fold,
     both chosen by a hash of the id.  The class prior is the toxic share of
     the fold's labels."""
-    toxic = labelled_sample(docs, labels, "toxic", 1, toxic_rows).select("text").toArrow().column("text").combine_chunks()
+    toxic = labelled_sample(docs, labels, "toxic", 1, toxic_rows).select("text", F.lit(True).alias("toxic"))
     ids = (docs.where(training_fold("doc_id")).select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(3)), "doc_id").limit(unlabelled_rows))
-    mixed = docs.select("doc_id", "text").join(F.broadcast(ids.distinct()), "doc_id").select("text").toArrow().column("text").combine_chunks()
-    share = labels.where(training_fold("doc_id")).agg(F.avg("toxic")).first()[0]
-    return fit(toxic, mixed, share or 0.0)
+    mixed = docs.select("doc_id", "text").join(F.broadcast(ids.distinct()), "doc_id").select("text", F.lit(False).alias("toxic"))
+    prior = labels.where(training_fold("doc_id")).agg(F.avg("toxic")).first()[0] or 0.0
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if not held:
+            return
+        table = pa.Table.from_batches(held).combine_chunks()
+        texts = [table.filter(m).column("text").combine_chunks() for m in (table.column("toxic"), pc.invert(table.column("toxic")))]
+        model = fit(*(t.chunk(0) if isinstance(t, pa.ChunkedArray) else t for t in texts), prior)
+        yield pa.RecordBatch.from_pylist([{"words": model.words.tobytes(), "weights": model.weights.tobytes(), "level": model.level}])
+
+    # the sample is bounded, so one task holds it; the driver receives the model alone
+    found = map_batches(toxic.unionByName(mixed).repartition(1), fitted, "words binary, weights binary, level double").first()
+    if found is None:
+        return fit(pa.array([], pa.string()), pa.array([], pa.string()), prior)
+    return WordModel(np.frombuffer(found["words"], np.uint64), np.frombuffer(found["weights"]), found["level"])
 
 
 def score_toxicity(docs: DataFrame, model: WordModel, column: str = "score") -> DataFrame:
