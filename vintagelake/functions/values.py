@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # A decimal number: optional ASCII sign, digits with an optional fraction or a
 # bare fraction, then an optional exponent; or, in any case, not-a-number or an
 # infinity with an optional sign.  Nothing else, not even blanks.
-NUMBER_TEXT = r"^[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))$"
+NUMBER_TEXT = r"^[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\z"
 
 MISSING_MARKER = "."
 
@@ -29,8 +29,8 @@ def parses(text: Column) -> Column:
 def to_double(text: Column) -> Column:
     """The double a text accepted by :func:`parses` denotes: Java's correctly
     rounded parse, so ``"3.7"`` and ``"3.70"`` give the same value.  Spark's
-    cast reads every accepted form except a minus sign before NaN."""
-    return F.when(F.lower(text) == F.lit("-nan"), F.lit(float("nan"))).otherwise(text.try_cast("double"))
+    cast reads every accepted form except a sign before NaN."""
+    return F.when(F.lower(text).isin("-nan", "+nan"), F.lit(float("nan"))).otherwise(text.try_cast("double"))
 
 
 def parse_value(text: Column) -> Column:

@@ -28,7 +28,7 @@ EMPTY_SERIESS = "empty_seriess"
 BAD_SHAPE = "bad_shape"
 BAD_DATE = "bad_date"
 
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 METADATA_TEXT_FIELDS = ("id", "title", "units", "frequency", "seasonal_adjustment")
 
 
@@ -50,7 +50,11 @@ def _is_calendar_date(text: Column) -> Column:
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add ``payload`` (the parsed body) and ``reason`` (NULL for a valid
     response, else why it is rejected) to landed responses."""
-    payload = F.try_parse_json(F.col("body"))
+    # The parser stops at the end of the first value.  Inside an object with a
+    # member after it, a body followed by other text is not valid.
+    framed = F.try_parse_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"end":true}')))
+    ends = F.coalesce(F.try_variant_get(framed, "$.end", "boolean"), F.lit(False))
+    payload = F.when(ends, F.try_variant_get(framed, "$.body", "variant"))
     top_type = F.schema_of_variant(F.col("payload"))
     is_object = F.coalesce(top_type.startswith("OBJECT"), F.lit(False))
 
