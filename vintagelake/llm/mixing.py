@@ -54,7 +54,7 @@ def budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tuple[str
         children = (children.withColumn("_used", F.coalesce(F.sum("_cap").over(earlier), F.lit(0.0)))
                     .withColumn("_left", F.sum("_w").over(later))
                     .withColumn("_open", F.col("_used") + F.col("_full_at") * F.col("_left") > F.col("_given")))
-        first_open = F.min(F.when(F.col("_open"), F.struct("_full_at", ((F.col("_given") - F.col("_used")) / F.col("_left")).alias("v")))).over(
+        first_open = F.min(F.when(F.col("_open"), F.struct("_used", ((F.col("_given") - F.col("_used")) / F.col("_left")).alias("v")))).over(
             Window.partitionBy(*levels[:depth - 1], F.lit(0)))["v"]
         children = children.select(*[F.col(c).alias(f"_{c}") for c in levels[:depth]],
                                    F.when(F.col("_open"), first_open * F.col("_w")).otherwise(F.col("_cap")).alias("_budget"))

@@ -29,9 +29,9 @@ class Permutation:
     """
 
     def __init__(self, spark: SparkSession, rows: int, seed: int):
-        self.rows, self.seed = rows, seed
-        self.height = math.isqrt(max(rows, 1) - 1) + 1
-        self.width = -(-max(rows, 1) // self.height)
+        self.rows, self.seed = max(rows, 1), seed
+        self.height = math.isqrt(self.rows - 1) + 1
+        self.width = -(-self.rows // self.height)
         self.walks = self._longest_walk(spark)
 
     def once(self, number: str) -> str:
@@ -48,10 +48,11 @@ class Permutation:
 
     def _longest_walk(self, spark: SparkSession) -> int:
         """How often a number has to be permuted at most, found by following
-        the spare cells, about the square root of ``rows`` at most."""
-        steps = 2
-        spare = spark.range(self.rows, self.height * self.width)
-        while not spare.where(F.expr(f"{self._walk('id', steps)} >= {self.rows}L")).isEmpty():
+        the spare cells.  There are about as many as the square root of
+        ``rows`` at most, and a number visits none of them twice."""
+        steps, cells = 2, self.height * self.width
+        spare = spark.range(self.rows, cells)
+        while steps <= cells - self.rows and not spare.where(F.expr(f"{self._walk('id', steps)} >= {self.rows}L")).isEmpty():
             steps *= 2
         return steps
 
