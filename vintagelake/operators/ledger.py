@@ -1,4 +1,4 @@
-"""The run ledger: regime-change alerts and the ledger row of a load."""
+"""The run ledger: regime-change alerts."""
 
 from __future__ import annotations
 
@@ -24,11 +24,3 @@ def regime_changes(runs: DataFrame) -> DataFrame:
                            & (F.col("previous_macro_regime") != F.col("macro_regime")))
             .select("run_id", "finished_at", F.col("previous_macro_regime").alias("from_regime"),
                     F.col("macro_regime").alias("to_regime")))
-
-
-def ledger_row(spark, run_id: str, started_at, finished_at, series_count, rows_loaded, status: str,
-               error_msg: str | None, macro_regime: str | None) -> DataFrame:
-    """One ``pipeline_runs`` row from the scalars a load has computed."""
-    from vintagelake.schemas import PIPELINE_RUNS
-    return spark.createDataFrame([(run_id, started_at, finished_at, series_count, rows_loaded, status,
-                                   error_msg, macro_regime)], PIPELINE_RUNS)
