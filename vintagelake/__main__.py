@@ -28,6 +28,7 @@ def main(argv=None) -> int:
     parser.add_argument("--run-id")
     parser.add_argument("--series", nargs="*", help="override: load only these series ids")
     parser.add_argument("--backfill", action="store_true")
+    parser.add_argument("--skip-checks", action="store_true", help="load without the quality checks")
     parser.add_argument("--name", help="query name, for the query command")
     parser.add_argument("--rows", type=int, default=20, help="rows to show")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
@@ -59,9 +60,9 @@ def main(argv=None) -> int:
     if args.command == "load":
         if not args.run_id:
             parser.error("--run-id is required")
-        results = [load.load_run(wh, args.run_id, override=args.series, backfill=args.backfill)]
+        results = [load.load_run(wh, args.run_id, override=args.series, backfill=args.backfill, skip_checks=args.skip_checks)]
     else:
-        results = load.catch_up_pending_runs(wh, override=args.series, backfill=args.backfill)
+        results = load.catch_up_pending_runs(wh, override=args.series, backfill=args.backfill, skip_checks=args.skip_checks)
     for r in results:
         print(f"{r.run_id} {r.status} series={r.series_count} rows={r.rows_loaded} regime={r.macro_regime}"
               + (f" regime change {r.regime_change[0]} -> {r.regime_change[1]}" if r.regime_change else ""))

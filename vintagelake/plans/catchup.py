@@ -69,7 +69,7 @@ def _fold(batches: DataFrame) -> DataFrame:
 
 
 def apply_runs(wh: Warehouse, runs: Sequence[tuple[str, dt.datetime]], override: Sequence[str] | None = None,
-               backfill: bool = False) -> list[LoadResult]:
+               backfill: bool = False, skip_checks: bool = False) -> list[LoadResult]:
     """Apply ``runs`` (run id and start, in the order to apply them) with
     ``loaded_at`` equal to each run's start, and commit them together."""
     spark = wh.spark
@@ -80,7 +80,9 @@ def apply_runs(wh: Warehouse, runs: Sequence[tuple[str, dt.datetime]], override:
     chosen = (payloads.choose_responses(responses).join(series.select("series_id"), "series_id", "left_semi")
               .persist(StorageLevel.MEMORY_AND_DISK))
     attempt, seq = wh.new_attempt()
-    results = {r: LoadResult(r, "failed", s) for r, s in runs}
+    results = {r: LoadResult(r, "running", s) for r, s in runs}
+    wh.record_many(seq, attempt, [_row(res) for res in results.values()])
+    seq += len(runs)
     raw_attempt = None
     try:
         obs = payloads.chosen_observations(chosen).join(F.broadcast(order), "run_id")
@@ -134,7 +136,7 @@ def apply_runs(wh: Warehouse, runs: Sequence[tuple[str, dt.datetime]], override:
         facts_after = spark.read.schema(facts0.schema).parquet(facts_path)
         last_day = runs[-1][1].date() if runs[-1][1] is not None else dt.date.today()
         checks, previous, *regimes = _together(
-            lambda: quality.run_checks(facts_after, quality.default_checks(last_day)).collect(),
+            lambda: [] if skip_checks else quality.run_checks(facts_after, quality.default_checks(last_day)).collect(),
             lambda: _previous_regime(wh, None),
             *[(lambda k=k: regime_after(k)) for k in range(len(runs))])
         versions.unpersist()

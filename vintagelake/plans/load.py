@@ -110,15 +110,19 @@ def _previous_regime(wh: Warehouse, run_id: str | None) -> str | None:
 
 
 def load_run(wh: Warehouse, run_id: str, started_at=None, loaded_at=None, override: Sequence[str] | None = None,
-             backfill: bool = False, finished_at=None, broadcast_rows: int | None = None) -> LoadResult:
+             backfill: bool = False, finished_at=None, broadcast_rows: int | None = None,
+             skip_checks: bool = False) -> LoadResult:
     """Load one landed run into the warehouse and commit it.
 
     ``started_at`` defaults to the run's first landing and is the vintage of
     its raw rows; ``loaded_at`` defaults to ``started_at``.  With
     ``backfill`` no row is dropped for being older than the watermark, so old
-    revisions are merged; nothing is ever deleted from the facts.  On an
-    exception the run is recorded as failed, the facts and dimension stay as
-    they were, and the exception is raised again.
+    revisions are merged; nothing is ever deleted from the facts.  With
+    ``skip_checks`` the quality checks, which scan all facts, do not run.
+
+    The ledger says running from the start, so a load that dies stays visible
+    and can be redone.  On an exception the run is recorded as failed, the
+    facts and dimension stay as they were, and the exception is raised again.
     """
     spark = wh.spark
     if broadcast_rows is None:
@@ -128,7 +132,8 @@ def load_run(wh: Warehouse, run_id: str, started_at=None, loaded_at=None, overri
     started_at = run.started_at
     loaded_at = started_at if loaded_at is None else loaded_at
     attempt, seq = wh.new_attempt(run_id)
-    result = LoadResult(run_id, "failed", started_at)
+    result = LoadResult(run_id, "running", started_at)
+    wh.record(seq, attempt, _ledger_values(result))
     raw_attempt = None
     try:
         # Independent steps run as concurrent Spark jobs; each is small next to
@@ -160,17 +165,17 @@ def load_run(wh: Warehouse, run_id: str, started_at=None, loaded_at=None, overri
         as_of = started_at.date() if started_at is not None else dt.date.today()
         regime, result.checks, previous = _together(
             lambda: composite.macro_composite(facts_after).select("macro_regime").first(),
-            lambda: quality.run_checks(facts_after, quality.default_checks(as_of)).collect(),
+            lambda: [] if skip_checks else quality.run_checks(facts_after, quality.default_checks(as_of)).collect(),
             lambda: _previous_regime(wh, run_id))
         result.macro_regime = None if regime is None else regime[0]
         result.finished_at = finished_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         result.status = "success"
-        wh.record(seq, attempt, _ledger_values(result), facts_path, dim_path, raw_attempt)
+        wh.record(seq + 1, attempt, _ledger_values(result), facts_path, dim_path, raw_attempt)
     except Exception as exc:
         result.status = "failed"
         result.error = f"{type(exc).__name__}: {exc}"
         result.finished_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        wh.record(seq, attempt, _ledger_values(result), raw_attempt=raw_attempt)
+        wh.record(seq + 1, attempt, _ledger_values(result), raw_attempt=raw_attempt)
         raise
     finally:
         run.chosen.unpersist()
