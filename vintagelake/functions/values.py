@@ -57,6 +57,11 @@ def is_number(value: Column) -> Column:
     return value.isNotNull() & ~F.isnan(value)
 
 
+def is_finite(value: Column) -> Column:
+    """True for a value that is neither NaN nor infinite (NULL for NULL)."""
+    return F.abs(value) < F.lit(float("inf"))
+
+
 def greater(a: Column, b: Column) -> Column:
     """``a > b`` as an ordinary number comparison: false when either side is
     NULL or NaN (Spark would otherwise rank NaN above every number)."""

@@ -56,6 +56,11 @@ def latest_raw_run(raw: DataFrame) -> tuple[str, dt.datetime] | None:
     return None if row is None else (row["run_id"], row["vintage_date"])
 
 
+def newest_vintage_day(raw: DataFrame) -> dt.date | None:
+    """The day of the newest vintage in the raw layer."""
+    return raw.agg(F.to_date(F.max("vintage_date")).alias("d")).first()["d"]
+
+
 def vintage_window(raw: DataFrame, lookback_days: int = VINTAGE_LOOKBACK_DAYS) -> tuple[dt.datetime, dt.datetime] | None:
     """``(before, after)``: the newest vintage and the moment ``lookback_days``
     earlier."""

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagelake import session
-from vintagelake.operators import analytics, audit, composite, ingest, ledger, merge, quality, reports, signals
-from vintagelake.plans import defaults, load
+from vintagelake.operators import (analytics, audit, composite, history, ingest, ledger, merge, monthly, quality, reports,
+                                   signals)
+from vintagelake.plans import dashboard, defaults, load
 from vintagelake.plans.warehouse import Warehouse
 from vintagelake.sources import payloads
 from vintagelake.sources.catalog import select_series as choose_series
@@ -94,8 +95,29 @@ def regime_summary(spark, folder):
     return composite.regime_summary(macro_composite(spark, folder))
 
 
+# Series on a common monthly calendar ----------------------------------------
+
+def monthly_panel(spark, folder):
+    facts = _tables(spark, folder).facts
+    return monthly.monthly_panel(facts, defaults.reference_day(facts))
+
+
+def leading_indicators(spark, folder):
+    return monthly.leading_indicators(monthly_panel(spark, folder))
+
+
+def seasonally_adjusted(spark, folder):
+    t = _tables(spark, folder)
+    return monthly.seasonally_adjusted(t.facts, t.dim, defaults.reference_day(t.facts))
+
+
 # Reports --------------------------------------------------------------------
 
+def publish_dashboard(spark, folder):
+    """Publish the dashboard's panels under the cluster's shared folder."""
+    return dashboard.publish(_tables(spark, folder), session.new_work_folder(spark, "dashboard"))
+
+
 def recent_risk(spark, folder):
     return reports.recent_risk(recession_signals(spark, folder))
 
@@ -183,6 +205,10 @@ def freshness_by_series(spark, folder):
     return quality.freshness_by_series(t.facts, t.dim, defaults.reference_day(t.facts))
 
 
+def suspicious_values(spark, folder):
+    return quality.suspicious_values(_tables(spark, folder).facts)
+
+
 def series_gaps(spark, folder):
     t = _tables(spark, folder)
     frequency = quality.series_frequency(t.dim, t.catalog)
@@ -241,6 +267,21 @@ def rebuild_facts_from_raw(spark, folder):
     return audit.rebuild_facts_from_raw(t.raw, t.runs)
 
 
+def observation_versions(spark, folder):
+    t = _tables(spark, folder)
+    return history.observation_versions(t.raw, t.runs)
+
+
+def point_in_time_panel(spark, folder):
+    t = _tables(spark, folder)
+    return history.point_in_time_panel(t.raw, t.runs, defaults.newest_vintage_day(t.raw))
+
+
+def audit_facts_against_raw(spark, folder):
+    t = _tables(spark, folder)
+    return history.audit_facts_against_raw(t.facts, t.raw, t.runs)
+
+
 def _vintage_window(t: Tables):
     window = defaults.vintage_window(t.raw)
     if window is None:
