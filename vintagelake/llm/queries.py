@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintagelake.llm import (compression_quality, embedding_links, host_rules, mixing, near_duplicates, packing, sharding, toxicity,
-                             web_archive)
+from vintagelake.llm import (compression_quality, embedding_links, exact_copies, host_rules, mixing, near_duplicates, packing, resampling,
+                             sharding, tokenizer_alignment, toxicity, web_archive)
 from vintagelake.llm.tables import held_out, read_corpus, stored
 from vintagelake.llm.token_transducer import add_token_counts
 
@@ -109,3 +109,20 @@ def host_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Rule measures of every document and the verdict of its source, which
     stands for the host here."""
     return host_rules.apply_host_rules(read_corpus(spark, folder, "documents"), F.col("source"))
+
+
+def tokenizer_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    return tokenizer_alignment.align_tokenizers(read_corpus(spark, folder, "documents"), tokenizer_file(),
+                                                os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))[0]
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A sample of the documents whose n-grams are spread as in the benchmark."""
+    found = resampling.resample(read_corpus(spark, folder, "documents").select("doc_id", "text"), read_corpus(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def exact_document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts of every document; the largest id stays."""
+    return exact_copies.exact_copies(read_corpus(spark, folder, "documents"), keep_largest=True)
