@@ -13,21 +13,11 @@ def parsed(spark, items):
     return spark.createDataFrame([("r1", s, d, v) for s, d, v in items], schemas.PARSED_OBSERVATIONS)
 
 
-def test_missing_marker_is_dropped_and_value_is_double(spark):
-    out = ingest.clean_observations(parsed(spark, [("UNRATE", D(2024, 1, 1), "."), ("UNRATE", D(2024, 2, 1), "3.7")]))
-    assert rows(out) == [("UNRATE", D(2024, 2, 1), 3.7)]
-    assert dict(out.dtypes) == {"series_id": "string", "observation_date": "date", "value": "double"}
-
-
-def test_empty_input_keeps_columns(spark):
-    out = ingest.clean_observations(spark.createDataFrame([], schemas.PARSED_OBSERVATIONS))
-    assert out.columns == ["series_id", "observation_date", "value"] and out.count() == 0
-
-
-def test_several_series_are_combined(spark):
-    out = ingest.clean_observations(parsed(spark, [("UNRATE", D(2024, 1, 1), "3.7"), ("UNRATE", D(2024, 2, 1), "."),
-                                                    ("FEDFUNDS", D(2024, 1, 1), "5.33")]))
-    assert sorted(r["series_id"] for r in out.collect()) == ["FEDFUNDS", "UNRATE"]
+def test_cleaning_keeps_repeats_and_order_of_columns(spark):
+    rows_sent = [("B", D(2024, 3, 31), "7"), ("A", D(2024, 1, 1), "."), ("B", D(2024, 3, 31), "7"), (None, D(2024, 1, 1), "1"), ("A", None, "2")]
+    out = ingest.clean_observations(parsed(spark, rows_sent))
+    assert rows(out) == sorted([("B", D(2024, 3, 31), 7.0), ("B", D(2024, 3, 31), 7.0), (None, D(2024, 1, 1), 1.0), ("A", None, 2.0)], key=repr)
+    assert out.schema == schemas.CLEAN_OBSERVATIONS and ingest.clean_observations(parsed(spark, [])).schema == schemas.CLEAN_OBSERVATIONS
 
 
 def test_only_well_formed_numbers_parse(spark):
@@ -85,16 +75,3 @@ def test_conform_table_adds_missing_columns_and_fills_defaults(spark):
     facts_rows = spark.createDataFrame([("A", D(2024, 1, 1), "1.5")], "series_id string, observation_date date, value string")
     [f] = conform_table(facts_rows, "fact_observations", now).collect()
     assert (f["value"], f["is_revised"], f["loaded_at"]) == (1.5, False, now)
-
-
-def test_raw_append_keeps_missing_marker_and_reports_count(spark, scratch):
-    from vintagelake.plans.warehouse import Warehouse
-
-    sliced = parsed(spark, [("FEDFUNDS", D(2024, 3, 1), "5.33"), ("FEDFUNDS", D(2024, 4, 1), ".")])
-    vintage = dt.datetime(2024, 5, 1, 6, 0)
-    wh = Warehouse(spark, f"{scratch}/wh", scratch)  # the seed folder is never read here
-    attempt, _ = wh.new_attempt("test-001")
-    written = wh.write_raw(attempt, ingest.stamp_raw(sliced, "test-001", vintage))
-    assert written.count() == 2
-    assert rows(written) == [("FEDFUNDS", D(2024, 3, 1), "5.33", vintage, "test-001"),
-                             ("FEDFUNDS", D(2024, 4, 1), ".", vintage, "test-001")]

@@ -36,7 +36,7 @@ from vintagelake.llm.byte_bpe import ByteBPE, read_tokenizer
 from vintagelake.llm.tables import map_batches, stored
 from vintagelake.llm.text_arrays import slices, text_bytes
 
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 _MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 _CHUNK = ("chunk long, doc_ids array<long>, " + ", ".join(f"{m} array<long>" for m in _MEASURES)
           + ", hashes array<string>, links binary, b array<int>, a array<int>, n array<long>")

@@ -403,8 +403,8 @@ def append_raw(spark, folder):
     t = _tables(spark, folder)
     wh = _warehouse(spark, folder, "append-raw")
     run = load.prepare_run(wh, _next_run(t))
-    attempt, _ = wh.new_attempt(run.run_id)
-    return wh.write_raw(attempt, ingest.stamp_raw(run.sliced, run.run_id, run.started_at))
+    attempt, _ = wh.new_attempt()
+    return wh.append("raw_observations", attempt, ingest.stamp_raw(run.sliced, run.run_id, run.started_at))
 
 
 def load_run(spark, folder):

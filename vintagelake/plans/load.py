@@ -23,28 +23,12 @@ from pyspark.sql import functions as F
 
 from vintagelake.operators import composite, ingest, merge, quality
 from vintagelake.plans import defaults
-from vintagelake.plans.warehouse import Warehouse
+from vintagelake.plans.warehouse import REJECTS, Warehouse
 from vintagelake.sources import payloads
 from vintagelake.sources.catalog import select_series
 
 log = logging.getLogger(__name__)
 
-# Size of one batch row in the fact merge (key, two values, flag, timestamp),
-# used to turn the session's broadcast threshold into a row count.
-BATCH_ROW_BYTES = 64
-
-
-def broadcast_batch_rows(spark) -> int:
-    """Batches up to this many rows are broadcast to the fact merge, which
-    then streams the facts without shuffling them; larger batches use a
-    shuffle join.  The bound follows ``spark.sql.autoBroadcastJoinThreshold``
-    (a negative threshold turns broadcasting off)."""
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    threshold = int(threshold[:-1]) * {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30}[threshold[-1].lower()] \
-        if threshold[-1].isalpha() else int(threshold)
-    return max(threshold, -1) // BATCH_ROW_BYTES
-
-
 @dataclass
 class LoadResult:
     """What a load did: its ledger row, checks, regime change and rejects."""
@@ -110,9 +94,8 @@ def _previous_regime(wh: Warehouse, run_id: str | None) -> str | None:
 
 
 def load_run(wh: Warehouse, run_id: str, started_at=None, loaded_at=None, override: Sequence[str] | None = None,
-             backfill: bool = False, finished_at=None, broadcast_rows: int | None = None,
-             skip_checks: bool = False) -> LoadResult:
-    """Load one landed run into the warehouse and commit it.
+             backfill: bool = False, finished_at=None, skip_checks: bool = False) -> LoadResult:
+    """Load one landed run into the warehouse.
 
     ``started_at`` defaults to the run's first landing and is the vintage of
     its raw rows; ``loaded_at`` defaults to ``started_at``.  With
@@ -124,58 +107,45 @@ def load_run(wh: Warehouse, run_id: str, started_at=None, loaded_at=None, overri
     and can be redone.  On an exception the run is recorded as failed, the
     facts and dimension stay as they were, and the exception is raised again.
     """
-    spark = wh.spark
-    if broadcast_rows is None:
-        broadcast_rows = broadcast_batch_rows(spark)
-    facts_before = wh.facts()
-    run = prepare_run(wh, run_id, started_at, override, backfill, facts_before, persist=True)
+    facts = wh.facts()
+    run = prepare_run(wh, run_id, started_at, override, backfill, facts, persist=True)
     started_at = run.started_at
     loaded_at = started_at if loaded_at is None else loaded_at
-    attempt, seq = wh.new_attempt(run_id)
+    attempt, seq = wh.new_attempt()
     result = LoadResult(run_id, "running", started_at)
-    wh.record(seq, attempt, _ledger_values(result))
-    raw_attempt = None
+    wh.record(attempt, seq, [_ledger_values(result)])
     try:
-        # Independent steps run as concurrent Spark jobs; each is small next to
-        # the cluster, and they read the run's persisted responses.
-        def series_count():
-            ok = (F.col("kind") == F.lit(payloads.OBSERVATIONS)) & F.col("reason").isNull()
-            return int(run.chosen.agg(F.count_if(ok)).first()[0])
-
-        def append_raw():
-            written = wh.write_raw(attempt, ingest.stamp_raw(run.sliced, run_id, started_at))
-            return written, written.count()
-
-        # Counting first fills the persisted responses; the two writes then read them.
-        result.series_count = series_count()
-        result.responses_seen = wh.responses().filter(F.col("run_id") == F.lit(run_id)).count()
-        (written, result.rows_loaded), _ = _together(
-            append_raw, lambda: wh.write_rejects(attempt, run.chosen.filter(F.col("reason").isNotNull())))
-        raw_attempt = attempt
-
-        batch = ingest.clean_batch(ingest.clean_observations(written))
-        new_facts = merge.upsert_facts(facts_before, batch, loaded_at,
-                                       broadcast_batch=result.rows_loaded <= broadcast_rows)
+        # Independent steps run as concurrent Spark jobs.  Counting first fills
+        # the persisted responses; the writes then read them.
+        accepted = (F.col("kind") == F.lit(payloads.OBSERVATIONS)) & F.col("reason").isNull()
+        result.series_count = int(run.chosen.agg(F.count_if(accepted)).first()[0])
         metadata = ingest.enrich_category(payloads.chosen_metadata(run.chosen), run.series)
-        new_dim = merge.upsert_series(wh.dim(), metadata)
-        facts_path, dim_path = _together(lambda: wh.write_facts(attempt, new_facts),
-                                         lambda: wh.write_dim(attempt, new_dim))
-
-        facts_after = spark.read.schema(facts_before.schema).parquet(facts_path)
+        described = wh.dim().join(metadata.select("series_id"), "series_id", "left_semi")
+        rejects = run.chosen.filter(F.col("reason").isNotNull()).select(*REJECTS.fieldNames())
+        raw, _, _, result.responses_seen = _together(
+            lambda: wh.append("raw_observations", attempt, ingest.stamp_raw(run.sliced, run_id, started_at)),
+            lambda: wh.append("rejects", attempt, rejects),
+            lambda: wh.append("dim_series", attempt, merge.upsert_series(described, metadata)),
+            lambda: wh.responses().filter(F.col("run_id") == F.lit(run_id)).count())
+        batch = ingest.clean_batch(ingest.clean_observations(raw))
+        merged, result.rows_loaded = _together(
+            lambda: wh.append("fact_observations", attempt, merge.merged_batch(facts, batch, loaded_at)), raw.count)
+
+        after = merge.replace_rows(facts, merged, merge.FACT_KEY)
         as_of = started_at.date() if started_at is not None else dt.date.today()
         regime, result.checks, previous = _together(
-            lambda: composite.macro_composite(facts_after).select("macro_regime").first(),
-            lambda: [] if skip_checks else quality.run_checks(facts_after, quality.default_checks(as_of)).collect(),
+            lambda: composite.macro_composite(after).select("macro_regime").first(),
+            lambda: [] if skip_checks else quality.run_checks(after, quality.default_checks(as_of)).collect(),
             lambda: _previous_regime(wh, run_id))
         result.macro_regime = None if regime is None else regime[0]
         result.finished_at = finished_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         result.status = "success"
-        wh.record(seq + 1, attempt, _ledger_values(result), facts_path, dim_path, raw_attempt)
+        wh.record(attempt, seq + 1, [_ledger_values(result)])
     except Exception as exc:
         result.status = "failed"
         result.error = f"{type(exc).__name__}: {exc}"
         result.finished_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        wh.record(seq + 1, attempt, _ledger_values(result), raw_attempt=raw_attempt)
+        wh.record(attempt, seq + 1, [_ledger_values(result)])
         raise
     finally:
         run.chosen.unpersist()
@@ -214,37 +184,28 @@ def ledger_entry(wh: Warehouse, run_id: str, started_at=None, finished_at=None,
                  override: Sequence[str] | None = None, backfill: bool = False) -> DataFrame:
     """The ledger row a load of the run would write, computed without
     writing: accepted observations responses, raw rows it appends, status
-    and the regime of the facts after the merge."""
-    spark = wh.spark
+    and the regime of the facts after the merge.
+
+    Both counts come from one pass over the responses.  The regime reads only
+    the factor series, so only they are merged."""
     facts = wh.facts()
     run = prepare_run(wh, run_id, started_at, override, backfill, facts)
-    # The regime reads only the factor series, so only they are merged.
-    factor_ids = [r.series for r in composite.FACTOR_RULES]
-
-    def factor_rows(df):
-        return df.filter(F.col("series_id").isin(*factor_ids))
-
-    batch = ingest.clean_batch(ingest.clean_observations(factor_rows(run.sliced)))
-    merged = merge.upsert_facts(factor_rows(facts), batch, run.started_at)
-    none_long = F.lit(None).cast("bigint")
-    none_text = F.lit(None).cast("string")
-    regime = composite.macro_composite(merged).select(
-        none_long.alias("series_count"), none_long.alias("rows_loaded"), "macro_regime")
-    series_count = run.chosen.filter((F.col("kind") == F.lit(payloads.OBSERVATIONS)) & F.col("reason").isNull()) \
-        .select(F.lit(1).cast("bigint").alias("series_count"), none_long.alias("rows_loaded"),
-                none_text.alias("macro_regime"))
-    rows_loaded = run.sliced.select(none_long.alias("series_count"), F.lit(1).cast("bigint").alias("rows_loaded"),
-                                    none_text.alias("macro_regime"))
+    accepted = run.chosen.filter((F.col("kind") == F.lit(payloads.OBSERVATIONS)) & F.col("reason").isNull())
+    dates = payloads.observation_dates(F.col("payload"))
+    if not backfill:
+        accepted = accepted.join(ingest.series_watermarks(facts), "series_id", "left")
+        dates = F.filter(dates, lambda d: F.col("watermark").isNull() | (d >= F.col("watermark")))
+    counts = accepted.agg(F.count(F.lit(1)).alias("series_count"), F.coalesce(F.sum(F.size(dates)), F.lit(0)).cast("bigint").alias("rows_loaded"))
+
+    is_factor = F.col("series_id").isin(*[r.series for r in composite.FACTOR_RULES])
+    batch = ingest.clean_batch(ingest.clean_observations(run.sliced.filter(is_factor)))
+    regime = composite.macro_composite(merge.upsert_facts(facts.filter(is_factor), batch, run.started_at)).agg(F.max("macro_regime").alias("macro_regime"))
     ends = finished_at if finished_at is not None else run.started_at
-    totals = series_count.unionByName(rows_loaded).unionByName(regime).agg(
-        F.coalesce(F.sum("series_count"), F.lit(0)).cast("bigint").alias("series_count"),
-        F.coalesce(F.sum("rows_loaded"), F.lit(0)).cast("bigint").alias("rows_loaded"),
-        F.max("macro_regime").alias("macro_regime"))
-    return totals.select(F.lit(run_id).alias("run_id"),
-                         F.lit(run.started_at).cast("timestamp_ntz").alias("started_at"),
-                         F.lit(ends).cast("timestamp_ntz").alias("finished_at"),
-                         "series_count", "rows_loaded", F.lit("success").alias("status"),
-                         none_text.alias("error_msg"), "macro_regime")
+    # Both sides are a single row.
+    return counts.withColumn("_one", F.lit(1)).join(regime.withColumn("_one", F.lit(1)), "_one").select(
+        F.lit(run_id).alias("run_id"), F.lit(run.started_at).cast("timestamp_ntz").alias("started_at"),
+        F.lit(ends).cast("timestamp_ntz").alias("finished_at"), "series_count", "rows_loaded", F.lit("success").alias("status"),
+        F.lit(None).cast("string").alias("error_msg"), "macro_regime")
 
 
 def rerun_crashed_run(wh: Warehouse, run_id: str, **kwargs) -> LoadResult:
@@ -257,20 +218,23 @@ def rerun_crashed_run(wh: Warehouse, run_id: str, **kwargs) -> LoadResult:
     return load_run(wh, run_id, started_at=row["started_at"], **kwargs)
 
 
-def catch_up_pending_runs(wh: Warehouse, together: bool = True, **kwargs) -> list[LoadResult]:
-    """Apply every landed run not yet loaded successfully, in start order
+def catch_up_pending_runs(wh: Warehouse, **kwargs) -> list[LoadResult]:
+    """Load every landed run not yet loaded successfully, in start order
     (ties by run id), each against the state the previous one left, with
-    ``loaded_at`` equal to the run's start.  Runs already loaded are skipped,
-    so starting again after a stop resumes without applying a run twice.
+    ``loaded_at`` equal to the run's start.
 
-    With ``together`` (the default) a backlog of several runs is applied in
-    one pass that rewrites the facts once (see :mod:`vintagelake.plans.catchup`);
-    otherwise the runs are loaded one after another.
+    Each run has its own checks, ledger row and regime alert.  One that fails
+    is recorded and stays pending, and the others still load.  Runs already
+    loaded are skipped, so starting again after a stop resumes without
+    applying a run twice.
     """
     pending = (defaults.pending_runs(wh.responses(), wh.runs())
                .orderBy("started_at", "run_id").select("run_id", "started_at").collect())
-    runs = [(row["run_id"], row["started_at"]) for row in pending]
-    if together and len(runs) > 1:
-        from vintagelake.plans.catchup import apply_runs
-        return apply_runs(wh, runs, **kwargs)
-    return [load_run(wh, run_id, started_at=started, loaded_at=started, **kwargs) for run_id, started in runs]
+    results = []
+    for run_id, started in pending:
+        try:
+            results.append(load_run(wh, run_id, started_at=started, loaded_at=started, **kwargs))
+        except Exception as exc:
+            log.exception("run %s failed", run_id)
+            results.append(LoadResult(run_id, "failed", started, error=f"{type(exc).__name__}: {exc}"))
+    return results

@@ -47,14 +47,28 @@ def _is_calendar_date(text: Column) -> Column:
                       F.lit(False))
 
 
+def _with_payload(responses: DataFrame) -> DataFrame:
+    """Add ``payload``, the parsed body, NULL unless the whole body is one JSON
+    value.
+
+    The parser stops at the end of the first value and ignores what follows.
+    So the body is parsed as a member of an object that ends in a member the
+    body cannot contain, a hash of itself, and no third member may appear.
+    Generating the column keeps Spark from repeating the parser in each
+    expression and filter that reads it.
+    """
+    mark = F.xxhash64("body").cast("string")
+    framed = F.try_parse_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"mark":"'), mark, F.lit('"}')))
+    members = F.try_variant_get("_framed", "$", "map<string,variant>")
+    whole = (F.try_variant_get("_framed", "$.mark", "string") == mark) & (F.size(members) == 2)
+    return (responses.select("*", F.explode(F.array(framed)).alias("_framed"))
+            .withColumn("payload", F.when(whole, F.try_variant_get("_framed", "$.body", "variant"))).drop("_framed"))
+
+
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add ``payload`` (the parsed body) and ``reason`` (NULL for a valid
     response, else why it is rejected) to landed responses."""
-    # The parser stops at the end of the first value.  Inside an object with a
-    # member after it, a body followed by other text is not valid.
-    framed = F.try_parse_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"end":true}')))
-    ends = F.coalesce(F.try_variant_get(framed, "$.end", "boolean"), F.lit(False))
-    payload = F.when(ends, F.try_variant_get(framed, "$.body", "variant"))
+    parsed = _with_payload(responses)
     top_type = F.schema_of_variant(F.col("payload"))
     is_object = F.coalesce(top_type.startswith("OBJECT"), F.lit(False))
 
@@ -82,7 +96,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
               .when(is_obs & ~obs_shape_ok, F.lit(BAD_SHAPE))
               .when(~is_obs & ~meta_shape_ok, F.lit(BAD_SHAPE))
               .when(is_obs & ~obs_dates_ok, F.lit(BAD_DATE)))
-    return responses.withColumn("payload", payload).withColumn("reason", reason)
+    return parsed.withColumn("reason", reason)
 
 
 def choose_responses(responses: DataFrame) -> DataFrame:
@@ -115,6 +129,12 @@ def payload_rejects(responses: DataFrame) -> DataFrame:
             .select("run_id", "series_id", "kind", "http_status", "reason"))
 
 
+def observation_dates(payload: Column) -> Column:
+    """The dates of a valid observations payload, as an array."""
+    elements = F.try_variant_get(payload, "$.observations", "array<variant>")
+    return F.transform(elements, lambda e: F.to_date(F.try_variant_get(e, "$.date", "string"), "yyyy-MM-dd"))
+
+
 def _observation_rows(valid: DataFrame) -> DataFrame:
     elements = F.try_variant_get(F.col("payload"), "$.observations", "array<variant>")
     pairs = F.transform(elements, lambda e: F.struct(
