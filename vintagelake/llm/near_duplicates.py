@@ -13,8 +13,9 @@ agree between two sets about as often as the sets overlap.
    joined into components.
 
 Within a bucket, nodes are first compared with one pivot only, which joins most
-of a group of near copies at a comparison or two per copy.  After that, only
-buckets that still hold several components matter.  Small ones list their
+of a group of near copies at a comparison or two per copy; a node then carries
+the label of its pivot.  After that, only buckets that still hold several labels
+matter.  Small ones list their
 pairs; crowded ones are compared within tasks, which return the links that
 join components and never all pairs.
 """
@@ -206,6 +207,17 @@ def _crowded_links(members: DataFrame, sets: DataFrame, similarity_percent: int)
     return tiled.join(sets, "node").groupBy("bucket", "first", "second").applyInArrow(linked, "a binary, b binary")
 
 
+def _follow_pivots(label: DataFrame, links: DataFrame) -> DataFrame:
+    """``label`` (node, component) after each node ``a`` of ``links``, which has
+    one link at most, took the component of its ``b``, and then the one that
+    this led to.  Nodes with the same component are connected; that connected
+    ones may still differ only costs comparisons."""
+    told = links.join(label.select(F.col("node").alias("b"), F.col("component").alias("_new")), "b").select(F.col("a").alias("node"), "_new")
+    moved = label.join(told, "node", "left").select("node", F.coalesce("_new", "component").alias("component"))
+    onward = told.select(F.col("node").alias("component"), "_new")
+    return moved.join(onward, "component", "left").select("node", F.coalesce("_new", "component").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, similarity_percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets overlap by ``similarity_percent`` of
     their union or more, directly or through other documents.
@@ -236,9 +248,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity_percent: int = 8
     for step in range(PIVOT_ROUNDS + 1):
         placed = members.join(label, "node")
         if step < PIVOT_ROUNDS:  # of the buckets' pivots in other components, the one that a node meets most often
-            order = F.struct(F.xxhash64("node", F.lit(step)), "node", "component")
-            lead = placed.groupBy("bucket").agg(F.min(order).alias("_pivot")).select("bucket", F.col("_pivot.node").alias("b"), F.col("_pivot.component").alias("_far"))
-            met = placed.join(lead, "bucket").where("component != _far").groupBy("node", "b").agg(F.count(F.lit(1)).alias("_n"))
+            if step:
+                order = F.struct(F.xxhash64("node", F.lit(step)), "node", "component")
+                lead = placed.groupBy("bucket").agg(F.min(order).alias("_pivot")).select("bucket", F.col("_pivot.node").alias("b"), F.col("_pivot.component").alias("_far"))
+                met = placed.join(lead, "bucket").where("component != _far")
+            else:
+                met = members.where("node != pivot").withColumnRenamed("pivot", "b")
+            met = met.groupBy("node", "b").agg(F.count(F.lit(1)).alias("_n"))
             pairs = met.groupBy("node").agg(F.max(F.struct("_n", "b")).alias("_best")).select(F.col("node").alias("a"), "_best.b")
             found = _confirmed(pairs, nodes, sets, similarity_percent)
         else:  # whatever is still apart in some bucket
@@ -252,10 +268,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity_percent: int = 8
                 _crowded_links(apart.where(F.col("size") > PAIRED), sets, similarity_percent))
         found = stored(found, "links")
         links = found if links is None else links.unionByName(found)
-        reached = stored(connected_components(links), "groups")
-        label = (members.select("node").distinct().join(reached, "node", "left")
-                 .select("node", F.coalesce("component", "node").alias("component")))
+        if step < PIVOT_ROUNDS:
+            label = stored(_follow_pivots(label, found), "labels")
 
+    reached = stored(connected_components(links), "groups")
     joined = nodes.select("node", "doc_id").join(reached, "node", "left").withColumn("group", F.coalesce("component", "node"))
     first = joined.groupBy("group").agg(F.min("doc_id").alias("_first_id"))
     groups = joined.join(first, "group").select("node", "group", "_first_id")
