@@ -6,6 +6,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+from vintagelake.llm import near_duplicates as near_duplicates_module
 from vintagelake.llm.near_duplicates import keep_one_of_each_group, near_duplicates, plausible, registers
 
 
@@ -52,13 +53,21 @@ def test_groups_equal_all_pairs(documents):
 def test_one_row_of_each_group_stays(documents):
     rows = made_up_rows()
     groups = {g for _, n, g in expected(rows, 5) if n}
-    found = keep_one_of_each_group(documents(rows).withColumn("score", F.lit(1)))
+    found = keep_one_of_each_group(documents(rows).withColumn("_id", F.lit(1)).withColumn("text_hash", F.lit(2)))
     kept = found.collect()
-    assert found.columns == ["doc_id", "text", "score"]
+    assert found.columns == ["doc_id", "text", "_id", "text_hash"] and {(r._id, r.text_hash) for r in kept} == {(1, 2)}
     assert sorted(r.doc_id for r in kept if shingles(r.text, 5)) == sorted(groups)
     assert {r.doc_id for r in kept if not shingles(r.text, 5)} == {1, 2, 3}
 
 
+def test_crowded_buckets_are_compared_in_tiles(documents, monkeypatch):
+    rows = made_up_rows()
+    monkeypatch.setattr(near_duplicates_module, "PAIRED", 1)
+    monkeypatch.setattr(near_duplicates_module, "TILE", 3)
+    found = near_duplicates(documents(rows), words=4).collect()
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found), key=repr) == expected(rows, 4)
+
+
 def test_empty_table(documents):
     assert near_duplicates(documents([])).count() == 0
 

@@ -39,6 +39,12 @@ def test_shortages_go_to_siblings_first(spark):
     # half of 2010 tokens: 502.5 for each domain; x has 200 in two passes, y takes up the rest of a's share
     assert found == {("a", "x"): 200, ("a", "y"): 303, ("b", "z"): 503}
     assert max(Counter((r.doc_id, r.epoch) for r in mixed.collect()).values()) == 1
+    # the second, partial pass over x takes others than a partial first pass would
+    part = lambda share: {r.doc_id for r in mix_sources(docs.where("source = 'x'").withColumn("_order", F.lit("kept")), {"source": F.col("source")}, F.lit(1), {}, share=share).collect()
+                          if r.epoch == int(share) and r._order == "kept"}
+    assert len(part(0.3)) == len(part(1.3)) == 30 and part(0.3) != part(1.3)
+    no_text = spark.createDataFrame([(k, None, None) for k in range(9)], "doc_id long, text string, source string")
+    assert mix_sources(no_text, {"source": F.col("source")}, F.lit(2), {}).count() == 9
     assert mix_sources(docs.limit(0), {"source": F.col("source")}, F.lit(1), {}).count() == 0
 
 

@@ -25,8 +25,6 @@ from vintagelake.llm.byte_bpe import loaded, read_tokenizer
 from vintagelake.llm.tables import map_batches, stored
 
 NUMBERING_BUCKETS = 64
-SEARCH_STEPS = 5_000
-EMPTIEST = 12  # patterns that the search tries to empty
 Pattern = tuple[int, ...]
 
 
@@ -81,50 +79,74 @@ def best_fit(lengths: dict[int, int], capacity: int) -> Patterns:
     return found
 
 
-def _exchange(fuller: Pattern, emptier: Pattern, gap: int) -> tuple[Pattern, Pattern] | None:
-    """The exchange that fills ``fuller`` most without passing ``gap``: a piece
-    of ``emptier`` moves over, or trades places with one or two pieces."""
-    best, chosen = 0, None
-    own = sorted(set(fuller))
-    pairs = sorted({(a + b, a, b) for i, a in enumerate(fuller) for b in fuller[i + 1:]}) if len(fuller) <= 64 else []
-    outgoing = [(0, ()), *((a, (a,)) for a in own), *((s, (a, b)) for s, a, b in pairs)]
-    outgoing.sort()
-    theirs = sorted(set(emptier))
-    doubles = {(a + b, (a, b)) for i, a in enumerate(emptier) for b in emptier[i + 1:]} if len(emptier) <= 64 else set()
-    for total, coming in [*((b, (b,)) for b in theirs), *sorted(doubles)]:
-        k = bisect_left(outgoing, (total - gap, ()))
-        while k < len(outgoing) and len(coming) + len(outgoing[k][1]) > 3:
-            k += 1
-        if k < len(outgoing) and total - outgoing[k][0] > best:
-            best, chosen = total - outgoing[k][0], (coming, outgoing[k][1])
-    if not chosen:
-        return None
-    coming, going = Counter(chosen[0]), Counter(chosen[1])
-    rebuilt = [Counter(fuller) - going + coming, Counter(emptier) - coming + going]
-    return tuple(tuple(sorted(c.elements(), reverse=True)) for c in rebuilt)
+def _parts(pattern: Pattern) -> dict[int, Pattern]:
+    """One or two pieces of a pattern for each length that they add up to."""
+    own = Counter(pattern)
+    lengths = sorted(own)
+    pairs = {a + b: (a, b) for i, a in enumerate(lengths) for b in lengths[i:] if a != b or own[a] > 1}
+    return pairs | {a: (a,) for a in lengths}
+
+
+class Offers:
+    """For one or two pieces of each total length, the two emptiest patterns
+    that could give them away."""
+
+    def __init__(self, patterns: list[Pattern], capacity: int):
+        self.fill = np.full((3, 2, capacity + 1), capacity + 1)  # by number of pieces
+        self.of = {}
+        for pattern in patterns:  # from the emptiest
+            fill = sum(pattern)
+            for total, pieces in _parts(pattern).items():
+                place = (self.fill[len(pieces), :, total] <= capacity).sum()
+                if place < 2:
+                    self.fill[len(pieces), place, total] = fill
+                    self.of[len(pieces), int(place), total] = pattern, pieces
+
+    def best(self, fuller: Pattern, gap: int, alone: bool) -> tuple[Pattern, Pattern, Pattern] | None:
+        """The pattern and its pieces that fill ``fuller`` most without passing
+        ``gap``, and the pieces given for them: three pieces at most in all.
+        A pattern of one sequence (``alone``) does not trade with itself."""
+        fill, most, chosen = sum(fuller), 0, None
+        going = {0: ()} | _parts(fuller)
+        for size in (1, 2):
+            totals = np.array([t for t, pieces in going.items() if len(pieces) + size <= 3])
+            for place in (0, 1):
+                able = np.flatnonzero(self.fill[size, place] <= fill)
+                if alone:
+                    able = np.array([t for t in able.tolist() if self.of[size, place, t][0] != fuller], np.int64)
+                if len(able):
+                    k = np.searchsorted(able, totals + gap, "right") - 1
+                    gain = np.where(k >= 0, able[k] - totals, 0)
+                    if gain.max() > most:
+                        at = int(gain.argmax())
+                        most, chosen = gain[at], (*self.of[size, place, int(able[k[at]])], going[int(totals[at])])
+        return chosen
 
 
 def improve(found: Patterns, least: int) -> Patterns:
-    """Exchange pieces between underfull sequences until there are ``least``
-    sequences, no exchange helps the emptiest ones, or SEARCH_STEPS exchanges
-    were made."""
-    for _ in range(SEARCH_STEPS):
-        if sum(found.counts.values()) <= least:
-            break
+    """Exchange pieces between underfull sequences until no exchange helps, or
+    there are only ``least`` sequences.
+
+    An exchange moves length from an emptier sequence to a fuller one, or one
+    as full, so the sum of squared fills grows each time and the search ends."""
+    helps = True
+    while helps and sum(found.counts.values()) > least:
+        helps = False
         underfull = [p for fill in found.fills[:bisect_left(found.fills, found.capacity)] for p in sorted(found.by_fill[fill])]
-        for emptier, fuller in ((e, f) for e in underfull[:EMPTIEST] for f in reversed(underfull)):
-            if sum(fuller) < sum(emptier) or fuller == emptier and found.counts[fuller] < 2:
+        offers = Offers(underfull, found.capacity)
+        for fuller in reversed(underfull):
+            if fuller not in found.counts:
                 continue
-            changed = _exchange(fuller, emptier, found.capacity - sum(fuller))
-            if changed:
-                count = min(found.counts[fuller], found.counts[emptier]) if fuller != emptier else found.counts[fuller] // 2
-                found.add(fuller, -count)
-                found.add(emptier, -count)
-                for pattern in changed:
-                    found.add(pattern, count)
-                break
-        else:
-            break
+            trade = offers.best(fuller, found.capacity - sum(fuller), found.counts[fuller] < 2)
+            if not trade or trade[0] not in found.counts or trade[0] == fuller and found.counts[fuller] < 2:
+                continue  # nothing, or an earlier exchange of this sweep was quicker
+            emptier, coming, going = trade
+            count = min(found.counts[fuller], found.counts[emptier]) if fuller != emptier else found.counts[fuller] // 2
+            found.add(fuller, -count)
+            found.add(emptier, -count)
+            for old, less, more in ((fuller, going, coming), (emptier, coming, going)):
+                found.add(tuple(sorted((Counter(old) - Counter(less) + Counter(more)).elements(), reverse=True)), count)
+            helps = True
     return found
 
 
