@@ -5,8 +5,8 @@ is handed down: at each node it is divided among the children by weight, and
 what a child cannot supply goes to its siblings first.  Only if all of them
 are exhausted does the shortage reach the parent's siblings, since a node is
 never given more than its whole subtree holds.  Each source then supplies its
-budget from a seeded order of its documents, read again from the start when
-one pass is not enough.
+budget in passes over its documents; the last pass, which may end early, takes
+them in a seeded order of its own.
 """
 
 from __future__ import annotations
@@ -71,7 +71,7 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], tokens: Column, w
     """Choose documents so that sources reach their target weights.
 
     ``levels`` names the tree's levels from the top and gives the column of
-    each; ``tokens`` is a document's size.  ``weights`` maps paths such as
+    each; ``tokens`` is a document's size, best an exact count kept as a column.  ``weights`` maps paths such as
     ("web", "en") to a weight among siblings, 1 where missing, 0 for none of
     it.  The result holds ``share`` of all tokens where the sources allow it,
     with every document at most ``epochs`` times.
@@ -82,36 +82,41 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], tokens: Column, w
     are taken or left together.  An empty table gives no rows.
     """
     names = list(levels)
-    inner = [f"_level_{k}" for k in range(len(names))]
-    keyed = docs.withColumns({i: levels[n].cast("string") for i, n in zip(inner, names)} | {
-        "_tokens": tokens.cast("long"), "_order": F.xxhash64("doc_id", F.lit(seed)), "_id": F.col("doc_id"), "_hash": F.xxhash64("text")})
-    narrow = keyed.select(*inner, "_tokens", "_order", "_id", "_hash")
-    bucket = F.shiftright("_order", 64 - BUCKET_BITS)
-    parts = stored(narrow.groupBy(*inner, bucket.alias("_bucket")).agg(F.sum("_tokens").alias("_sum")), "source-tokens")
-    leaves = budgets(parts.groupBy(*inner).agg(F.sum("_sum").alias("tokens")), inner, weights, share, epochs)
-    leaves = leaves.where("tokens > 0 and budget > 0").withColumn("_whole", F.floor(F.col("budget") / F.col("tokens") + 1e-9))
-    leaves = stored(leaves.withColumn("_rest", F.greatest(F.col("budget") - F.col("_whole") * F.col("tokens"), F.lit(0.0))), "source-budgets")
-
-    same = lambda left, right: [left[c].eqNullSafe(right[c]) for c in inner]
-    # the bucket in which the last pass over a source ends, then the document
-    running = Window.partitionBy(*inner).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    ends = parts.withColumn("_before", F.coalesce(F.sum("_sum").over(running), F.lit(0))).alias("p")
-    ends = (ends.join(leaves.alias("l"), same(parts, leaves)).where("_before < _rest and _rest <= _before + _sum + 0.5")
-            .groupBy(*[parts[c] for c in inner]).agg(F.max(F.struct("_bucket", "_before", "_rest")).alias("_end")))
-    ends = sized(stored(ends.select(*[F.col(c).alias(f"{c}_e") for c in inner], "_end.*"), "last-buckets"))
-    in_bucket = F.col("_bucket") == bucket
-    for c in inner:
-        in_bucket = in_bucket & F.col(c).eqNullSafe(F.col(f"{c}_e"))
-    last = narrow.join(ends, in_bucket).groupBy(*inner, "_order", "_id", "_hash", "_before", "_rest").agg(F.sum("_tokens").alias("_sum"))
-    running = Window.partitionBy(*inner).orderBy("_order", "_id", "_hash").rowsBetween(Window.unboundedPreceding, -1)
-    last = (last.withColumn("_so_far", F.col("_before") + F.coalesce(F.sum("_sum").over(running), F.lit(0))).where("_so_far < _rest")
-            .groupBy(*inner).agg(F.max(F.struct("_order", "_id", "_hash")).alias("_last")))
+    inner = [f"level_{k}" for k in range(len(names))]
+    # the row itself stays packed, so that its columns cannot clash with those made here
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != epoch_column]).alias("row"),
+                        *[levels[n].cast("string").alias(i) for i, n in zip(inner, names)], tokens.cast("long").alias("size"),
+                        F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    leaves = budgets(stored(keyed.groupBy(*inner).agg(F.sum("size").alias("tokens")), "source-tokens"), inner, weights, share, epochs)
+    leaves = leaves.where("tokens > 0 and budget > 0").withColumn("whole", F.floor(F.col("budget") / F.col("tokens") + 1e-9))
+    leaves = stored(leaves.select(*[F.col(i).alias(f"of_{i}") for i in inner], "whole",
+                                  F.greatest(F.col("budget") - F.col("whole") * F.col("tokens"), F.lit(0.0)).alias("rest")), "source-budgets")
     on = F.lit(True)
-    for c in inner:
-        on = on & F.col(c).eqNullSafe(F.col(f"{c}_l"))
-    cut = leaves.select(*[F.col(c).alias(f"{c}_l") for c in inner], "_whole")
-    cut = cut.join(last, on, "left").select(*[f"{c}_l" for c in inner], "_whole", "_last")
-    cut = sized(stored(cut, "source-ends"))
-    again = F.when(F.struct("_order", "_id", "_hash") <= F.col("_last"), 1).otherwise(0)
-    return (keyed.join(cut, on).withColumn("_times", (F.col("_whole") + again).cast("int")).where("_times > 0")
-            .select(*[keyed[c] for c in docs.columns if c != epoch_column], F.explode(F.sequence(F.lit(0), F.col("_times") - 1)).alias(epoch_column)))
+    for i in inner:
+        on = on & F.col(i).eqNullSafe(F.col(f"of_{i}"))
+
+    # whole passes take all documents; the last one has its own order and ends within one of the order's buckets
+    place = F.struct(F.xxhash64("id", F.lit(seed), "whole").alias("order"), "id", "hash")
+    sources = [f"of_{i}" for i in inner]
+    passed = keyed.join(sized(leaves), on).withColumn("place", place).withColumn("bucket", F.shiftright("place.order", 64 - BUCKET_BITS))
+    last = passed.where("rest > 0").drop("row")
+    running = Window.partitionBy(*sources).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    ends = (last.groupBy(*sources, "rest", "bucket").agg(F.sum("size").alias("held"))
+            .withColumn("before", F.coalesce(F.sum("held").over(running), F.lit(0)))
+            .where("before < rest and rest <= before + held + 0.5")
+            .groupBy(*sources).agg(F.max(F.struct("bucket", "before")).alias("end")))
+    ends = sized(stored(ends.select(*[F.col(c).alias(f"end_{c}") for c in sources], F.col("end.bucket").alias("end_bucket"), "end.before"), "last-buckets"))
+    within = F.col("bucket") == F.col("end_bucket")
+    for c in sources:
+        within = within & F.col(c).eqNullSafe(F.col(f"end_{c}"))
+    running = Window.partitionBy(*sources).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    cut = (last.join(ends, within).groupBy(*sources, "place", "before", "rest").agg(F.sum("size").alias("held"))
+           .withColumn("so_far", F.col("before") + F.coalesce(F.sum("held").over(running), F.lit(0))).where("so_far < rest")
+           .groupBy(*sources).agg(F.max("place").alias("last_place")))
+    cut = sized(stored(cut.select(*[F.col(c).alias(f"cut_{c}") for c in sources], "last_place"), "source-ends"))
+    cut_on = F.lit(True)
+    for c in sources:
+        cut_on = cut_on & F.col(c).eqNullSafe(F.col(f"cut_{c}"))
+    again = F.when((F.col("rest") > 0) & (F.col("place") <= F.col("last_place")), 1).otherwise(0)
+    return (passed.join(cut, cut_on, "left").withColumn("times", (F.col("whole") + again).cast("int")).where("times > 0")
+            .select("row.*", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias(epoch_column)))

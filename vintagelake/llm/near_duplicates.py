@@ -289,8 +289,10 @@ def keep_one_of_each_group(docs: DataFrame, words: int = 5, similarity_percent:
     first = found.groupBy("group").agg(F.min(F.expr(_FIRST)).alias("_first"), F.sum("copies").alias("size")).where("size > 1")
     is_first = F.col("doc_id").eqNullSafe(F.col("_first.doc_id")) & (F.col("text_hash") == F.col("_first.text_hash"))
     touched = (found.join(first, "group").where(~is_first | (F.col("copies") > 1))
-               .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), is_first.alias("_stays")))
+               .select("doc_id", "text_hash", is_first.alias("stays")))
     touched = sized(stored(touched, "copies"))
-    alone = docs.join(touched, _same_text("_id", "_hash"), "left_anti")
-    repeated = docs.join(touched.where("_stays"), _same_text("_id", "_hash"), "left_semi").dropDuplicates(["doc_id", "text"])
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))  # so that no column names clash
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
+    alone = packed.join(touched, same, "left_anti").select("row.*")
+    repeated = packed.join(touched.where("stays"), same, "left_semi").select("row.*").dropDuplicates(["doc_id", "text"])
     return alone.unionByName(repeated)
