@@ -49,7 +49,7 @@ def test_shortages_go_to_siblings_first(spark):
 
 
 def test_host_rules_equal_a_plain_count(documents):
-    texts = [None, "", "a b c a b c a b", "x\ny\n\n x\nx\ny", "# é*| a<b>\n#", "w " * 60, " ".join(f"w{k}" for k in range(60)), "a b c\na b c"]
+    texts = [None, "", "a b c a b c a b", "x\ny\n\n x\nx\ny", "# é*| a<b>\n#", "w " * 60, " ".join(f"word{k}" for k in range(60)), "a b c\na b c"]
     docs = documents(texts).withColumn("site", F.when(F.col("doc_id") != 6, "bad.example").otherwise("good.example"))
     found = {r.doc_id: r for r in apply_host_rules(docs, F.col("site")).collect()}
     for k, text in enumerate(texts):
@@ -64,6 +64,21 @@ def test_host_rules_equal_a_plain_count(documents):
     assert found[6].kept and not found[5].kept
 
 
+def test_bad_hosts_take_good_pages_along(documents):
+    # made-up pages: symbols, repeated lines and odd words fail, plain text passes
+    good = lambda k: " ".join(f"word{k}{i}" for i in range(60))
+    junk = [good(1) + " #" * 7, "\n".join([good(2), *["same line"] * 4]), " ".join(f"{i}" for i in range(60)), " ".join(f"longerthan10{i:04}" for i in range(60))]
+    pages = [("bad", text) for text in junk * 5] + [("bad", good(3)), ("good", good(4)), ("good", good(5)), ("good", junk[0]), ("small", good(6)), (None, good(7)), (None, junk[0])]
+    docs = documents([text for _, text in pages]).withColumn("host_failed", F.lit("another column"))
+    host = F.element_at(F.array(*[F.lit(h) for h, _ in pages]), F.col("doc_id").cast("int") + 1)
+    found = {r.doc_id: r for r in apply_host_rules(docs, host).collect()}
+    assert [found[k].kept for k in range(20, 27)] == [False, True, True, False, True, True, False]
+    assert all(found[k].rule_failed and not found[k].base_failed for k in range(20)) and not found[20].rule_failed
+    # the shrunk rate lies between the host's own and that of all hosts
+    mean = (21 + 0.5) / (25 + 1)
+    assert mean < found[20].failure_rate < 20 / 21 and 1 / 3 < found[21].failure_rate < mean and 0 < found[24].failure_rate < mean
+
+
 def test_archive_round_trip_and_lookup(spark):
     rows = [(1, "http://a.example.com/x?q=1#f", "<p>é</p>"), (2, "https://b.example.com/", "<p>é</p>"), (3, None, None), (4, "http://a.example.com/y\r\nz", ""),
             (5, "http://a.example.com/x?q=1", "a\r\n\r\nb" * 999), (5, "http://a.example.com/x?q=1", "a\r\n\r\nb" * 999)]

@@ -19,9 +19,10 @@ from vintagelake.llm.tables import map_batches, sized, stored
 from vintagelake.llm.text_arrays import WHITE, mix, slices, span_hashes, text_bytes, window_hashes, word_spans
 
 LEAST_WORDS, REPEATED_PERCENT, WINDOW = 50, 50, 3
+SYMBOLS_PER_WORD, WORD_CHARS = 0.1, (3, 10)  # most symbols; least and most characters of the average word
 MOST_FAILURES = 0.5
 _SYMBOL = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 
 
 def _keyed(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -48,7 +49,8 @@ def measure(column: pa.Array) -> np.ndarray:
         wordy = np.searchsorted(starts, line_start) < np.searchsorted(starts, line_end)
         lines = _keyed(span_hashes(part, line_start, line_end), text)[wordy]
         _, first = np.unique(lines, return_index=True)
-        out[i:j, 3] = np.bincount(text[wordy], minlength=j - i) - np.bincount(text[wordy][first], minlength=j - i)
+        out[i:j, 5] = np.bincount(text[wordy], minlength=j - i)
+        out[i:j, 3] = out[i:j, 5] - np.bincount(text[wordy][first], minlength=j - i)
 
         text = np.repeat(np.arange(j - i), np.diff(bounds))
         runs = window_hashes(span_hashes(part, starts, ends), WINDOW)
@@ -63,8 +65,12 @@ def measure(column: pa.Array) -> np.ndarray:
 
 
 def measure_documents(docs: DataFrame, host: Column) -> DataFrame:
-    """doc_id, host, MEASURES and base_failed (too few words, or too many of
-    them in repeated runs) for each row of ``docs``."""
+    """doc_id, host, MEASURES, base_failed and rule_failed for each row of
+    ``docs``.
+
+    The base rules are too few words, or too many of them in repeated runs.
+    The others are too many symbols for the words, more repeated lines than
+    others, and an average word that is too short or too long."""
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,7 +80,11 @@ def measure_documents(docs: DataFrame, host: Column) -> DataFrame:
 
     found = map_batches(docs.select("doc_id", host.cast("string").alias("host"), "text"), measured,
                         f"doc_id long, host string, {', '.join(f'{m} long' for m in MEASURES)}")
-    return found.withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * REPEATED_PERCENT))
+    words, least, most = F.col("n_words"), *WORD_CHARS
+    others = ((F.col("n_symbols") > words * SYMBOLS_PER_WORD) | (F.col("n_dup_lines") * 2 > F.col("n_lines"))
+              | (F.col("word_chars") < words * least) | (F.col("word_chars") > words * most))
+    return (found.withColumn("base_failed", (words < LEAST_WORDS) | (F.col("n_repeat_words") * 100 > words * REPEATED_PERCENT))
+            .withColumn("rule_failed", F.col("base_failed") | others))
 
 
 def host_verdicts(measured: DataFrame) -> DataFrame:
@@ -84,7 +94,7 @@ def host_verdicts(measured: DataFrame) -> DataFrame:
     the spread of the hosts' own rates suggests: little if hosts differ, much
     if they are alike."""
     hosts = stored(measured.where("host is not null").groupBy("host").agg(
-        F.count(F.lit(1)).alias("n_documents"), F.sum(F.col("base_failed").cast("long")).alias("n_failed")), "hosts")
+        F.count(F.lit(1)).alias("n_documents"), F.sum(F.col("rule_failed").cast("long")).alias("n_failed")), "hosts")
     n, failed, squares, groups = hosts.agg(F.sum("n_documents"), F.sum("n_failed"), F.sum(F.col("n_documents").cast("double") ** 2), F.count("*")).first()
     mean = (failed + 0.5) / (n + 1) if n else 0.5
     spread = hosts.agg(F.sum(F.col("n_documents") * (F.col("n_failed") / F.col("n_documents") - mean) ** 2)).first()[0] or 0.0
@@ -99,10 +109,10 @@ def apply_host_rules(docs: DataFrame, host: Column) -> DataFrame:
     """Rules and host verdicts for each row of ``docs`` (doc_id, text).
 
     Returns the columns of :func:`measure_documents`, the host's failure_rate
-    and ``kept``: false if the document or its host fails.  NULL and empty
+    and ``kept``: false if the document breaks a rule or its host fails.  NULL and empty
     texts have no words and fail.  Documents without a host are judged alone.
     """
     measured = stored(measure_documents(docs, host), "measured")
     verdicts = sized(stored(host_verdicts(measured).select("host", "failure_rate", "host_failed"), "host-verdicts"))
     return (measured.join(verdicts, "host", "left")
-            .withColumn("kept", ~F.col("base_failed") & ~F.coalesce("host_failed", F.lit(False))).drop("host_failed"))
+            .withColumn("kept", ~F.col("rule_failed") & ~F.coalesce("host_failed", F.lit(False))).drop("host_failed"))
