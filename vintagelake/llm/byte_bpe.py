@@ -90,24 +90,25 @@ class ByteBPE:
 
     def _places(self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, raw: bytes) -> np.ndarray:
         """Where the pool of encoded words holds each of some distinct words
-        (spans of ``raw``), adding new ones."""
+        (spans of ``raw``, in order of their hashes), adding new ones."""
         if len(self.known) > MOST_WORDS:
             self._forget()
-        place = np.array([self.known.get(h, -1) for h in hashes.tolist()], np.int64)
-        new = np.flatnonzero(place < 0)
+        at = np.searchsorted(self.known, hashes)
+        place = np.append(self.place_of, -1)[at]
+        new = np.flatnonzero(np.append(self.known, np.uint64(0))[at] != hashes)
         if len(new):
             words = b"\0".join([raw[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist())])
             ids = self.quick.encode_to_numpy(words.decode())
             between = ids == self.ids[b"\0"]
             sizes = np.diff(np.concatenate([[-1], np.flatnonzero(between), [len(ids)]])) - 1
             place[new] = np.arange(len(new)) + len(self.pool_offsets) - 1
-            self.known.update(zip(hashes[new].tolist(), place[new].tolist()))
+            self.known, self.place_of = np.insert(self.known, at[new], hashes[new]), np.insert(self.place_of, at[new], place[new])
             self.pool = np.concatenate([self.pool, ids[~between]])
             self.pool_offsets = np.concatenate([self.pool_offsets, self.pool_offsets[-1] + np.cumsum(sizes)])
         return place
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known, self.place_of = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # hashes of words in order, and their places
         self.pool, self.pool_offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
