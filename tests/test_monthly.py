@@ -102,3 +102,24 @@ def test_values_far_from_recent_ones(spark, window, limit):
     assert found(values) == expected and {30, 70} <= expected.keys()
     assert found(values[:50]) == {k: v for k, v in expected.items() if k < 50}
     assert found(flat) == {} and found([None, float("nan")]) == {}
+
+
+def described(spark, **columns):
+    return spark.createDataFrame([(s, s, units, None, None, category, None, None) for s, (units, category) in columns.items()], schemas.DIM_SERIES)
+
+
+def test_money_is_shown_in_prices_of_the_newest_month(spark):
+    values = {"CPIAUCSL": [100.0, 0.0, 125.0, 200.0], "PAY": [10.0, 10.0, 10.0, 10.0, 10.0], "REAL": [1.0, 1.0], "RATE": [1.0, 1.0]}
+    dim = described(spark, PAY=("Billions of DOLLARS", None), REAL=("Chained 2017 Dollars", None), RATE=(None, None))
+    found = {(r.series_id, r.month): r.real_value for r in monthly.real_values(panel(spark, **values), dim).collect()}
+    assert found == {("PAY", month(0)): 20.0, ("PAY", month(2)): 16.0, ("PAY", month(3)): 10.0}
+
+
+def test_diffusion_counts_rising_series(spark):
+    values = {"A": [1, 2, 3, 4, 1], "B": [5, 5, 5, 5, 4], "C": [3, 0, 0, 2, 1], "D": [1, 2, 3], "E": [0, 0, 0, 7]}
+    dim = described(spark, A=("", "Labor"), B=("", "Labor"), C=("", "labor"), E=("", None))
+    indexed = lambda sign: {(r.month, r.category): (r.series, r.rising, r.falling, r.diffusion) for r in
+                            monthly.diffusion_index(panel(spark, **{s: [sign * v for v in vs] for s, vs in values.items()}), dim).collect()}
+    found = indexed(1)
+    assert found == {(month(3), "Labor"): (2, 1, 0, 75.0), (month(4), "Labor"): (2, 0, 2, 0.0), (month(3), "labor"): (1, 0, 1, 0.0), (month(4), "labor"): (1, 1, 0, 100.0), (month(3), None): (1, 1, 0, 100.0)}
+    assert indexed(-1) == {k: (n, down, up, 100 - share) for k, (n, up, down, share) in found.items()}

@@ -103,3 +103,35 @@ def seasonally_adjusted(facts: DataFrame, dim: DataFrame, as_of: dt.date) -> Dat
     mean = F.aggregate("_pattern", F.lit(0.0), lambda total, part: total + part) / 12
     return (deviating.withColumn("_pattern", pattern)
             .select("series_id", "month", "value", (F.col("value") - (F.get("_pattern", calendar_month - 1) - mean)).alias("adjusted")))
+
+
+def real_values(panel: DataFrame, dim: DataFrame, prices: str = "CPIAUCSL") -> DataFrame:
+    """Series measured in money at the prices of the newest month of
+    ``prices``, so that growth can be told from inflation.
+
+    These are the series whose units name dollars, but not chained ones, which
+    are constant prices already.  Months without a positive price level are
+    left out.
+    """
+    units = F.lower("units")
+    money = dim.filter(units.contains("dollars") & ~units.contains("chained")).select("series_id")
+    base = F.max_by("value", "month").over(Window.partitionBy("series_id"))
+    # One row per calendar month of a single series.
+    levels = (panel.filter(F.col("series_id") == F.lit(prices)).select("month", F.col("value").alias("_level"), base.alias("_base"))
+              .filter(F.col("_level") > 0))
+    return (panel.join(money, "series_id", "left_semi").join(F.broadcast(levels), "month")
+            .select("series_id", "month", "value", (F.col("value") * F.col("_base") / F.col("_level")).alias("real_value")))
+
+
+def diffusion_index(panel: DataFrame, dim: DataFrame, months: int = 3) -> DataFrame:
+    """How broad an upswing is: for each month and category, the share of series
+    above their value ``months`` earlier, unchanged ones counting half.
+
+    Series without a category form one of their own.  Only counts of series
+    are shuffled by month."""
+    before = F.lag("value", months).over(by_month())
+    moved = panel.select("series_id", "month", F.signum(F.col("value") - before).alias("_move")).filter(F.col("_move").isNotNull())
+    counted = moved.join(dim.select("series_id", "category"), "series_id", "left").groupBy("month", "category").agg(
+        F.count(F.lit(1)).alias("series"), F.count_if(F.col("_move") > 0).alias("rising"), F.count_if(F.col("_move") < 0).alias("falling"))
+    unchanged = F.col("series") - F.col("rising") - F.col("falling")
+    return counted.withColumn("diffusion", 100 * (F.col("rising") + unchanged / 2) / F.col("series"))

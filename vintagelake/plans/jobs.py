@@ -111,6 +111,14 @@ def seasonally_adjusted(spark, folder):
     return monthly.seasonally_adjusted(t.facts, t.dim, defaults.reference_day(t.facts))
 
 
+def real_values(spark, folder):
+    return monthly.real_values(monthly_panel(spark, folder), _tables(spark, folder).dim)
+
+
+def diffusion_index(spark, folder):
+    return monthly.diffusion_index(monthly_panel(spark, folder), _tables(spark, folder).dim)
+
+
 # Reports --------------------------------------------------------------------
 
 def publish_dashboard(spark, folder):
