@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagelake import session
-from vintagelake.operators import (analytics, audit, composite, history, ingest, ledger, merge, monthly, quality, reports,
-                                   signals)
+from vintagelake.operators import (analytics, audit, composite, history, ingest, ledger, merge, monthly, outlook, quality,
+                                   reports, signals)
 from vintagelake.plans import dashboard, defaults, load
 from vintagelake.plans.warehouse import Warehouse
 from vintagelake.sources import payloads
@@ -119,6 +119,23 @@ def diffusion_index(spark, folder):
     return monthly.diffusion_index(monthly_panel(spark, folder), _tables(spark, folder).dim)
 
 
+def forecast_series(spark, folder):
+    return outlook.forecast_series(monthly_panel(spark, folder))
+
+
+def release_calendar(spark, folder):
+    t = _tables(spark, folder)
+    return outlook.release_calendar(t.raw, t.dim, defaults.newest_vintage_day(t.raw))
+
+
+def signal_track_record(spark, folder):
+    return outlook.signal_track_record(_tables(spark, folder).facts, monthly_panel(spark, folder))
+
+
+def recession_probability(spark, folder):
+    return outlook.recession_probability(monthly_panel(spark, folder))
+
+
 # Reports --------------------------------------------------------------------
 
 def publish_dashboard(spark, folder):
