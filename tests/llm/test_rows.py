@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+from vintagelake.llm import embedding_links as embedding_links_module
 from vintagelake.llm.components import connected_components
 from vintagelake.llm.embedding_links import embedding_links
 from vintagelake.llm.host_rules import apply_host_rules
@@ -111,6 +112,20 @@ def test_embedding_links_equal_all_pairs(spark):
     assert found == sorted((i, int(n), first[g]) for (i, _), n, g in zip(rows, linked.sum(1), group))
 
 
+def test_vectors_are_compared_in_tiles_without_copies(spark, monkeypatch):
+    draw = np.random.default_rng(6)
+    base = draw.normal(size=(9, 16))
+    vectors = base[np.arange(120) % 9] + draw.normal(size=(120, 16)) * 0.2
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(embedding_links_module, "TILE_BYTES", 30 * 16 * 8)
+    nodes = spark.createDataFrame([(str(k), 1, bytearray(v.tobytes())) for k, v in enumerate(vectors)], "node string, size long, unit binary")
+    dealt = embedding_links_module.tiles(nodes).selectExpr("size(vectors) as n").collect()
+    assert len(dealt) == 4 and sum(r.n for r in dealt) == 120
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    expected = (unit @ unit.T >= 0.95).sum(1) - 1
+    assert sum(expected) and {r.vec_id: r.n_links for r in embedding_links(rows).collect()} == dict(enumerate(expected.tolist()))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(100, 100), (90, 91)], "a long, b long"))
     assert {r.node: r.component for r in connected_components(edges).collect()} == {**{k: 0 for k in range(61)}, 90: 90, 91: 90}
