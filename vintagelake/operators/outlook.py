@@ -39,23 +39,29 @@ def forecast_series(panel: DataFrame) -> DataFrame:
     """
     position = F.row_number().over(by_month())
     drift = (F.col("value") - F.first("value").over(by_month())) / F.nullif(position - 1, F.lit(0))
+    steps = range(1, 13)
     origins = panel.select("series_id", "month", "value", position.alias("_position"), drift.alias("_drift"),
-                           F.collect_list("value").over(by_month().rowsBetween(-11, 0)).alias("_year"),
-                           F.collect_list("value").over(by_month().rowsBetween(1, 12)).alias("_ahead")).filter(F.col("_position") >= 12)
+                           *[F.lag("value", 12 - k).over(by_month()).alias(f"_year{k}") for k in steps],
+                           *[F.lead("value", k).over(by_month()).alias(f"_ahead{k}") for k in steps]).filter(F.col("_position") >= 12)
 
-    def predicted(ahead):
+    def predicted(ahead, year_before):
         """Each method's value ``ahead`` months (from 1) after the origin."""
-        return F.col("value"), F.col("value") + ahead * F.col("_drift"), F.get("_year", ahead - 1)
+        return F.col("value"), F.col("value") + ahead * F.col("_drift"), year_before
+
+    def total(columns):
+        """The sum of what is not NULL, 0.0 without any."""
+        return sum((F.coalesce(c, F.lit(0.0)) for c in columns), F.lit(0.0))
 
     # The newest month has nothing ahead; it stays as the origin of the forecast.
-    tested = origins.select("*", F.posexplode_outer("_ahead").alias("_before", "_actual"))
-    errors = [F.round(F.avg(F.abs(F.col("_actual") - p)), 9) for p in predicted(F.col("_before") + 1)]
-    newest = F.max_by(F.struct("month", "value", "_drift", "_year"), "month")
+    missed = zip(*[[F.abs(F.col(f"_ahead{k}") - p) for p in predicted(F.lit(k), F.col(f"_year{k}"))] for k in steps])
+    tests = F.sum(total(F.col(f"_ahead{k}").isNotNull().cast("double") for k in steps))
+    errors = [F.round(F.sum(total(m)) / F.nullif(tests, F.lit(0.0)), 9) for m in missed]
+    newest = F.max_by(F.struct("month", "value", "_drift", F.array(*[f"_year{k}" for k in steps]).alias("_year")), "month")
     best = F.array_min(F.array(*[F.struct(F.col(f"_e{k}").alias("error"), F.lit(k).alias("k")) for k in range(len(errors))]))
-    judged = (tested.groupBy("series_id").agg(F.max("_position").alias("_months"), newest.alias("_newest"),
-                                              *[e.alias(f"_e{k}") for k, e in enumerate(errors)])
+    judged = (origins.groupBy("series_id").agg(F.max("_position").alias("_months"), newest.alias("_newest"),
+                                               *[e.alias(f"_e{k}") for k, e in enumerate(errors)])
               .filter(F.col("_months") >= FORECAST_FROM_MONTHS).select("series_id", "_newest.*", best.alias("_best")))
-    forecast = F.get(F.array(*predicted(F.col("_step"))), F.col("_best.k"))
+    forecast = F.get(F.array(*predicted(F.col("_step"), F.get("_year", F.col("_step") - 1))), F.col("_best.k"))
     return (judged.withColumn("_step", F.explode(F.sequence(F.lit(1), F.lit(12))))
             .select("series_id", F.add_months("month", F.col("_step")).alias("month"),
                     F.get(F.array(*map(F.lit, FORECAST_METHODS)), F.col("_best.k")).alias("method"),
