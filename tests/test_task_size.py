@@ -2,9 +2,25 @@
 
 import re
 
+import pytest
+
+from helpers import D, TS
+from helpers import rows as rows_of
 from test_plans import plan_of
+from vintagelake import schemas
+from vintagelake.functions import rows
+from vintagelake.operators import audit
 from vintagelake.plans import jobs
 
+DEALT_BY_ROWS = ["revision_history"]
+
+
+@pytest.mark.parametrize("name", DEALT_BY_ROWS)
+def test_partitions_follow_the_number_of_rows(spark, data_dir, monkeypatch, name):
+    monkeypatch.setattr(rows, "ROWS_PER_TASK", 100)
+    plan = plan_of(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    assert max(map(int, re.findall(r"hashpartitioning\(series_id#\d+, observation_date#\d+, (\d+)\), REPARTITION_BY_NUM", plan)), default=0) > 10
+
 
 def test_forecasts_do_not_multiply_the_months(spark, data_dir):
     # One fills the holes of the panel, one makes the twelve months of a forecast.

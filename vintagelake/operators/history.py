@@ -26,7 +26,7 @@ def observation_versions(raw: DataFrame, runs: DataFrame) -> DataFrame:
     The windows run over one key's vintages, on the partitioning that
     collapses them.
     """
-    steps = vintage_steps(without_running_runs(raw, runs))
+    steps = vintage_steps(raw, runs)
     previous = F.col("previous_value")
     starts = steps.filter(previous.isNull() | ~same_value(previous, F.col("value")))
     in_order = Window.partitionBy(*KEY).orderBy("vintage_date", "run_id")
