@@ -22,6 +22,16 @@ def test_partitions_follow_the_number_of_rows(spark, data_dir, monkeypatch, name
     assert max(map(int, re.findall(r"hashpartitioning\(series_id#\d+, observation_date#\d+, (\d+)\), REPARTITION_BY_NUM", plan)), default=0) > 10
 
 
+@pytest.mark.parametrize("few", [0, 1_000_000])
+def test_only_rows_that_may_repeat_are_shuffled_whole(spark, monkeypatch, few):
+    monkeypatch.setattr(audit, "FEW_REPEATED", few)
+    once = [(f"S{k}", D(2024, 1, 1), "1.0", TS, "run") for k in range(50)] + [("S1", D(2024, 1, 1), None, TS, "run")]
+    raw = spark.createDataFrame(once + once[:2] + once[-1:] * 2, schemas.RAW_OBSERVATIONS)
+    found = audit.duplicate_raw_rows(raw)
+    assert ("BroadcastHashJoin" in plan_of(found)) or not few
+    assert rows_of(found) == sorted([(*once[0], 2), (*once[1], 2), (*once[-1], 3)], key=repr)
+
+
 def test_forecasts_do_not_multiply_the_months(spark, data_dir):
     # One fills the holes of the panel, one makes the twelve months of a forecast.
     assert len(re.findall(r"Generate explode|Generate posexplode", plan_of(jobs.forecast_series(spark, f"{data_dir}/sf0.001")))) == 2
