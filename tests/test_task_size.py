@@ -12,7 +12,7 @@ from vintagelake.functions import rows
 from vintagelake.operators import audit
 from vintagelake.plans import jobs
 
-DEALT_BY_ROWS = ["revision_history"]
+DEALT_BY_ROWS = ["revision_history", "observation_versions"]
 
 
 @pytest.mark.parametrize("name", DEALT_BY_ROWS)
