@@ -35,3 +35,7 @@ def test_only_rows_that_may_repeat_are_shuffled_whole(spark, monkeypatch, few):
 def test_forecasts_do_not_multiply_the_months(spark, data_dir):
     # One fills the holes of the panel, one makes the twelve months of a forecast.
     assert len(re.findall(r"Generate explode|Generate posexplode", plan_of(jobs.forecast_series(spark, f"{data_dir}/sf0.001")))) == 2
+
+
+def test_median_distances_are_compiled(spark, data_dir):
+    assert "lambda" not in plan_of(jobs.suspicious_values(spark, f"{data_dir}/sf0.001"))
