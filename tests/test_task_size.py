@@ -12,7 +12,8 @@ from vintagelake.functions import rows
 from vintagelake.operators import audit
 from vintagelake.plans import jobs
 
-DEALT_BY_ROWS = ["revision_history", "observation_versions", "first_release_revisions", "vintage_revision_summary", "point_in_time_panel"]
+DEALT_BY_ROWS = ["revision_history", "observation_versions", "first_release_revisions", "vintage_revision_summary", "point_in_time_panel",
+                 "table_violations"]
 
 
 @pytest.mark.parametrize("name", DEALT_BY_ROWS)
