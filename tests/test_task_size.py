@@ -23,6 +23,28 @@ def test_partitions_follow_the_number_of_rows(spark, data_dir, monkeypatch, name
     assert max(map(int, re.findall(r"hashpartitioning\(series_id#\d+, observation_date#\d+, (\d+)\), REPARTITION_BY_NUM", plan)), default=0) > 10
 
 
+@pytest.mark.parametrize("name", ["observation_versions"])
+def test_tasks_do_not_keep_the_rows_they_send_or_group(spark, data_dir, monkeypatch, name):
+    # So many partitions that tasks would sort their whole input by partition; then one sort is all that holds rows.
+    monkeypatch.setattr(rows, "ROWS_PER_TASK", 10)
+    plan = plan_of(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    assert re.findall(r"hashpartitioning\(series_id#\d+, observation_date#\d+, (\d+)\), REPARTITION_BY_NUM", plan) == ["200"]
+    assert not re.search(r"HashAggregate\(keys=\[series_id#\d+, observation_date#\d+, vintage_date", plan)
+
+
+def test_largest_value_of_a_vintage_counts(spark):
+    nan, later = float("nan"), TS.replace(day=2)
+    sent = [("1.0", TS, "a"), ("3.0", TS, "a"), ("3.0", TS, "a"), ("2", TS, "b"), ("NaN", later, "b"), ("5", later, "b"), ("0", later, "c"), ("-0", later, "c")]
+    raw = spark.createDataFrame([(series, day, *s) for series, day in (("S", D(2024, 1, 1)), (None, D(2024, 1, 1)), ("S", None)) for s in sent],
+                                schemas.RAW_OBSERVATIONS)
+    found = {}
+    for r in audit.vintage_steps(raw).orderBy("vintage_date", "run_id").collect():
+        found.setdefault((r["series_id"], r["observation_date"]), []).append((r["value"], r["previous_value"]))
+    assert len(found) == 3
+    assert {repr(steps) for steps in found.values()} == {repr([(3.0, None), (2.0, 3.0), (nan, 2.0), (0.0, nan)])}
+    assert {(r["vintages"], r["distinct_values"], r["revisions"]) for r in audit.revision_history(raw).collect()} == {(4, 4, 3)}
+
+
 @pytest.mark.parametrize("few", [0, 1_000_000])
 def test_only_rows_that_may_repeat_are_shuffled_whole(spark, monkeypatch, few):
     monkeypatch.setattr(audit, "FEW_REPEATED", few)
