@@ -23,7 +23,7 @@ def test_partitions_follow_the_number_of_rows(spark, data_dir, monkeypatch, name
     assert max(map(int, re.findall(r"hashpartitioning\(series_id#\d+, observation_date#\d+, (\d+)\), REPARTITION_BY_NUM", plan)), default=0) > 10
 
 
-@pytest.mark.parametrize("name", ["observation_versions", "first_release_revisions", "vintage_revision_summary"])
+@pytest.mark.parametrize("name", ["observation_versions", "first_release_revisions", "vintage_revision_summary", "point_in_time_panel"])
 def test_tasks_do_not_keep_the_rows_they_send_or_group(spark, data_dir, monkeypatch, name):
     # So many partitions that tasks would sort their whole input by partition; then one sort is all that holds rows.
     monkeypatch.setattr(rows, "ROWS_PER_TASK", 10)
